@@ -15,6 +15,7 @@ from feedline.functions import json_codec as J
 from feedline.functions import text as X
 from feedline.operators import records as P
 from feedline.operators import topic_audits as A
+from feedline.plans import sql_rules as Q
 from feedline.sources.tables import read_table
 
 POSITION = list(L.TOPIC_POSITION)
@@ -48,78 +49,13 @@ def parsed_guests(spark: SparkSession, data_dir: str, keep=L.TOPIC_POSITION) ->
     return P.parse_messages(_guest_messages(spark, data_dir), L.GUESTS, keep)
 
 
-# The approval message rules in SQL: decode, strip quotes, split, type.
-_APPROVAL_PARSE_CTE = """
-WITH dec AS (
-  SELECT topic, "partition", "offset", "timestamp", value,
-    CASE WHEN value IS NULL THEN 'null_payload'
-         WHEN TRY(decode(value)) IS NULL THEN 'bad_json'
-         WHEN NOT json_valid(decode(value)) THEN 'bad_json'
-         WHEN json_type(decode(value)) = 'VARCHAR' THEN 'ok'
-         ELSE 'bad_json' END AS status
-  FROM approval_messages
-), lin AS (
-  SELECT *, CASE WHEN status = 'ok' THEN json_extract_string(decode(value), '$') END AS line FROM dec
-), spl AS (
-  SELECT *, CASE WHEN line IS NULL THEN NULL
-                 WHEN rtrim(replace(line, '"', ''), ';') = '' THEN []::VARCHAR[]
-                 ELSE string_split(rtrim(replace(line, '"', ''), ';'), ';') END AS fields
-  FROM lin
-), typ AS (
-  SELECT *, len(fields) AS n_fields,
-    CASE WHEN fields[9] = '' THEN 0 WHEN regexp_full_match(fields[9], '[+-]?[0-9]+')
-         THEN TRY_CAST(fields[9] AS INTEGER) END AS debut_agrement,
-    CASE WHEN fields[10] = '' THEN 0 WHEN regexp_full_match(fields[10], '[+-]?[0-9]+')
-         THEN TRY_CAST(fields[10] AS INTEGER) END AS fin_agrement,
-    CASE WHEN fields[11] = '' THEN 0 WHEN regexp_full_match(fields[11], '[+-]?[0-9]+')
-         THEN TRY_CAST(fields[11] AS INTEGER) END AS numero_siren
-  FROM spl
-), parsed AS (
-  SELECT *,
-    CASE WHEN status <> 'ok' THEN status
-         WHEN n_fields < 32 THEN 'too_few_fields'
-         WHEN debut_agrement IS NULL OR fin_agrement IS NULL OR numero_siren IS NULL THEN 'bad_int'
-    END AS reason
-  FROM typ
-)
-"""
-
-_APPROVAL_FIELDS_SQL = ", ".join(
-    f"{c}" if c in L.APPROVAL_INT_COLUMNS else f"fields[{i + 1}] AS {c}"
-    for i, c in enumerate(L.APPROVAL_COLUMNS)
-)
-
-# The guest message rules in SQL: UTF-8 text, split on ',', strict id.
-_GUEST_PARSE_CTE = """
-WITH lin AS (
-  SELECT topic, "partition", "offset", value, TRY(decode(value)) AS line FROM guest_messages
-), spl AS (
-  SELECT *, CASE WHEN line IS NULL THEN NULL
-                 WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
-                 ELSE string_split(rtrim(line, ','), ',') END AS fields
-  FROM lin
-), typ AS (
-  SELECT *, len(fields) AS n_fields, fields[1] AS id_text,
-    CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS INTEGER) END AS id,
-    fields[2] AS name
-  FROM spl
-), parsed AS (
-  SELECT *,
-    CASE WHEN value IS NULL THEN 'null_payload'
-         WHEN n_fields < 2 THEN 'too_few_fields'
-         WHEN id IS NULL THEN 'bad_int' END AS reason
-  FROM typ
-)
-"""
-
-
 def decode_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approval payload decoded from a JSON string literal, with its status."""
     d = decoded_approval_lines(spark, data_dir)
     return d.select(*POSITION, F.col(P.STATUS).alias("status"), F.col(P.LINE).alias("line"))
 
 
-DECODE_PAYLOAD_JSON_SQL = _APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", status, line FROM lin'
+DECODE_PAYLOAD_JSON_SQL = Q.APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", status, line FROM lin'
 
 
 def decode_payload_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +74,7 @@ def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRIP_QUOTES_SQL = (
-    _APPROVAL_PARSE_CTE + "SELECT topic, \"partition\", \"offset\", replace(line, '\"', '') AS text "
+    Q.APPROVAL_PARSE_CTE + "SELECT topic, \"partition\", \"offset\", replace(line, '\"', '') AS text "
     "FROM lin WHERE status = 'ok'"
 )
 
@@ -149,7 +85,7 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_FIELDS_SQL = (
-    _APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", n_fields, fields FROM typ WHERE status = \'ok\''
+    Q.APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", n_fields, fields FROM typ WHERE status = \'ok\''
 )
 
 
@@ -160,7 +96,7 @@ def filter_min_fields(spark: SparkSession, data_dir: str, n: int = L.APPROVALS.m
 
 
 FILTER_MIN_FIELDS_SQL = (
-    _APPROVAL_PARSE_CTE
+    Q.APPROVAL_PARSE_CTE
     + "SELECT topic, \"partition\", \"offset\", n_fields FROM typ WHERE status = 'ok' AND n_fields >= 32"
 )
 
@@ -176,7 +112,7 @@ def int_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INT_OR_ZERO_SQL = (
-    _APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", debut_agrement, fin_agrement, numero_siren '
+    Q.APPROVAL_PARSE_CTE + 'SELECT topic, "partition", "offset", debut_agrement, fin_agrement, numero_siren '
     "FROM typ WHERE status = 'ok' AND n_fields >= 32"
 )
 
@@ -192,7 +128,7 @@ def int_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INT_STRICT_SQL = (
-    _GUEST_PARSE_CTE
+    Q.GUEST_PARSE_CTE
     + 'SELECT topic, "partition", "offset", id_text, id FROM typ WHERE value IS NOT NULL AND n_fields >= 2'
 )
 
@@ -203,7 +139,7 @@ def project_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROJECT_APPROVALS_SQL = (
-    _APPROVAL_PARSE_CTE + f'SELECT topic, "partition", "offset", {_APPROVAL_FIELDS_SQL} '
+    Q.APPROVAL_PARSE_CTE + f'SELECT topic, "partition", "offset", {Q.APPROVAL_FIELDS} '
     "FROM parsed WHERE reason IS NULL"
 )
 
@@ -214,7 +150,7 @@ def project_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROJECT_GUESTS_SQL = (
-    _GUEST_PARSE_CTE + 'SELECT topic, "partition", "offset", id, name FROM parsed WHERE reason IS NULL'
+    Q.GUEST_PARSE_CTE + 'SELECT topic, "partition", "offset", id, name FROM parsed WHERE reason IS NULL'
 )
 
 
@@ -229,7 +165,7 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECT_REASON_SUMMARY_SQL = (
-    _APPROVAL_PARSE_CTE + "SELECT reason, COUNT(*) AS messages FROM parsed WHERE reason IS NOT NULL GROUP BY reason"
+    Q.APPROVAL_PARSE_CTE + "SELECT reason, COUNT(*) AS messages FROM parsed WHERE reason IS NOT NULL GROUP BY reason"
 )
 
 
@@ -240,7 +176,7 @@ def field_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIELD_COUNT_HISTOGRAM_SQL = (
-    _APPROVAL_PARSE_CTE
+    Q.APPROVAL_PARSE_CTE
     + "SELECT CAST(n_fields AS INTEGER) AS n_fields, COUNT(*) AS messages FROM typ WHERE status = 'ok' GROUP BY n_fields"
 )
 
@@ -254,7 +190,7 @@ def shifted_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHIFTED_RECORD_AUDIT_SQL = (
-    _APPROVAL_PARSE_CTE
+    Q.APPROVAL_PARSE_CTE
     + 'SELECT topic, "partition", "offset", CAST(n_fields AS INTEGER) FROM parsed WHERE reason IS NULL AND n_fields > 32'
 )
 
@@ -270,7 +206,7 @@ def bad_int_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.unpivot([], list(L.APPROVAL_INT_COLUMNS), "field", "bad_values")
 
 
-BAD_INT_FIELD_AUDIT_SQL = _APPROVAL_PARSE_CTE + " UNION ALL ".join(
+BAD_INT_FIELD_AUDIT_SQL = Q.APPROVAL_PARSE_CTE + " UNION ALL ".join(
     f"SELECT '{c}' AS field, COUNT(*) FILTER (WHERE {c} IS NULL) AS bad_values FROM typ "
     "WHERE status = 'ok' AND n_fields >= 32"
     for c in L.APPROVAL_INT_COLUMNS
@@ -283,7 +219,7 @@ def header_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADER_MESSAGE_AUDIT_SQL = (
-    _APPROVAL_PARSE_CTE
+    Q.APPROVAL_PARSE_CTE
     + "SELECT topic, \"partition\", \"offset\", value FROM lin WHERE status = 'ok' AND "
     "lower(split_part(regexp_replace(replace(line, '\"', ''), '^' || chr(65279), ''), ';', 1)) = 'dispositif'"
 )

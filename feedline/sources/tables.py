@@ -18,6 +18,7 @@ kinds share one small interface:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ class ParquetTable:
         return out
 
     def _read_appended(self, spark: SparkSession) -> DataFrame | None:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
         try:
             return spark.read.schema(full).parquet(self.path)
         except Exception as exc:  # the folder does not exist until the first append
@@ -67,14 +68,19 @@ class ParquetTable:
                 return None
             raise
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
-        """Append rows; with a ``batch_id`` a replay of the same batch replaces its rows."""
+    def append(self, df: DataFrame, batch_key: str | None = None) -> None:
+        """Append rows as one batch partition.
+
+        With a ``batch_key`` (say a stream name and micro-batch id), writing
+        the same batch again replaces that partition, so a replayed batch
+        leaves no copies. Without one, the rows get a partition of their own.
+        """
         names = [f.name for f in self.schema.fields]
-        rows = df.select(*names)
-        batch = 0 if batch_id is None else batch_id
+        key = batch_key or f"load-{uuid.uuid4().hex}"
         (
-            rows.withColumn(BATCH_COLUMN, F.lit(batch).cast("long"))
-            .write.mode("overwrite" if batch_id is not None else "append")
+            df.select(*names)
+            .withColumn(BATCH_COLUMN, F.lit(key))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(self.path)
@@ -111,8 +117,12 @@ class JdbcTable:
             )
         return reader.load()
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
-        """Append rows in batched, parameter-bound inserts; a failure fails the batch."""
+    def append(self, df: DataFrame, batch_key: str | None = None) -> None:
+        """Append rows in batched, parameter-bound inserts; a failure fails the batch.
+
+        Delivery is at least once: a batch replayed after a failed write can
+        insert its rows again.
+        """
         writer = (
             df.write.format("jdbc")
             .mode("append")
