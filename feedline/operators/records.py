@@ -18,6 +18,7 @@ and Catalyst keeps it inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +64,9 @@ def _typed_field(layout: L.RecordLayout, index: int, name: str) -> Column:
     return typed.alias(name)
 
 
-def type_fields(df: DataFrame, layout: L.RecordLayout, keep: Sequence[str]) -> DataFrame:
+def type_fields(
+    df: DataFrame, layout: L.RecordLayout, keep: Sequence[str], metrics_name: str | None = None
+) -> DataFrame:
     """Columns ``keep``, ``reason``, ``n_fields`` and the typed layout columns.
 
     Expects ``_status`` (or none, for text lines), ``fields`` and ``n_fields``.
@@ -82,22 +85,50 @@ def type_fields(df: DataFrame, layout: L.RecordLayout, keep: Sequence[str]) -> D
             .when(F.col(N_FIELDS) < layout.min_fields, F.lit(L.TOO_FEW_FIELDS))
             .when(bad_int, F.lit(L.BAD_INT))
         )
-    return staged.select(*keep, reason.alias(REASON), N_FIELDS, *layout.columns)
+    out = staged.select(*keep, reason.alias(REASON), N_FIELDS, *layout.columns)
+    return observe_outcomes(out, metrics_name or f"{layout.name}_records_{uuid.uuid4().hex[:8]}")
 
 
-def parse_messages(messages: DataFrame, layout: L.RecordLayout, keep: Sequence[str] = L.TOPIC_POSITION) -> DataFrame:
+def observe_outcomes(parsed: DataFrame, name: str) -> DataFrame:
+    """Count accepted and rejected records as observed metrics named ``name``.
+
+    The counts show up in a stream's progress (``observedMetrics``) for
+    every micro-batch. The metrics node also keeps the parsed rows as one
+    unit in the plan: a later filter on ``reason`` is applied to the parsed
+    output instead of being rewritten into (and re-evaluating) the decoding
+    and splitting expressions underneath.
+    """
+    return parsed.observe(
+        name,
+        F.count_if(F.col(REASON).isNull()).alias("accepted"),
+        F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+    )
+
+
+def parse_messages(
+    messages: DataFrame,
+    layout: L.RecordLayout,
+    keep: Sequence[str] = L.TOPIC_POSITION,
+    metrics_name: str | None = None,
+) -> DataFrame:
     """Topic messages to ``keep`` + ``reason`` + ``n_fields`` + typed layout columns.
 
     ``value`` may be listed in ``keep`` to carry the raw payload along (the
     reject table needs it).
     """
     decoded = decode_payloads(messages, layout, keep)
-    return type_fields(split_lines(decoded, layout), layout, keep)
+    return type_fields(split_lines(decoded, layout), layout, keep, metrics_name)
 
 
-def parse_lines(lines: DataFrame, layout: L.RecordLayout, keep: Sequence[str], line: str = "line") -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    layout: L.RecordLayout,
+    keep: Sequence[str],
+    line: str = "line",
+    metrics_name: str | None = None,
+) -> DataFrame:
     """Text lines (already decoded) to ``keep`` + ``reason`` + ``n_fields`` + typed columns."""
-    return type_fields(split_lines(lines, layout, line), layout, keep)
+    return type_fields(split_lines(lines, layout, line), layout, keep, metrics_name)
 
 
 def accepted(parsed: DataFrame, layout: L.RecordLayout, keep: Sequence[str] = ()) -> DataFrame:
