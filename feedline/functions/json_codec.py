@@ -4,10 +4,10 @@ Publishing writes each text line as one ASCII-only JSON string literal;
 ingesting decodes it back. A third function repairs text that an older loader
 stored with its escapes left in (``Rh\\u00f4ne`` instead of ``Rhône``).
 
-Everything is built from Spark expressions (regular expressions, ``to_json``
-and ``from_json``), so no Python runs per row. Regular expressions are written
-without repeated groups so that multi-kilobyte values cannot exhaust the
-Java regex stack.
+Everything is built from Spark expressions (``from_json``, ``to_json``,
+fixed-string and regular-expression functions), so no Python runs per row.
+Regular expressions are written without repeated groups so that
+multi-kilobyte values cannot exhaust the Java regex stack.
 """
 
 from __future__ import annotations
@@ -20,11 +20,8 @@ OK = "ok"
 NULL_PAYLOAD = "null_payload"
 BAD_JSON = "bad_json"
 
-# One valid JSON escape sequence.
-_JSON_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
-# A JSON string literal once its escapes are removed: quotes around text with
-# no quote, backslash or control character, JSON white space allowed around.
-_JSON_STRING_SHAPE = r'\A[ \t\n\r]*"[^"\\\x00-\x1f]*"[ \t\n\r]*\z'
+# JSON white space, trimmed around a payload.
+_JSON_WS = " \t\n\r"
 
 # Tokens of Spark's JSON output: a \uXXXX escape, another escape, or plain text.
 _ENCODED_TOKENS = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
@@ -46,16 +43,61 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_string_literal(text: Column | str) -> Column:
-    """True when ``text`` is exactly one JSON string literal (white space around allowed)."""
-    t = _col(text)
-    return F.regexp_replace(t, _JSON_ESCAPE, "").rlike(_JSON_STRING_SHAPE)
+def _single_literal_shape(s: Column) -> Column:
+    """Cheap, exact screen for 'one JSON string literal' that the JSON parser cannot give.
+
+    The parser checks escapes and control characters but stops after the
+    first complete value, so ``"a"]["b"`` would pass. Here the trimmed text
+    must start and end with a quote, and once escaped backslashes and
+    escaped quotes are removed no quote may remain between them. Only
+    fixed-string operations are used, no regular expression.
+    """
+    t = F.trim(s, F.lit(_JSON_WS))
+    inner = t.substr(F.lit(2), F.length(t) - F.lit(2))
+    unescaped = F.replace(F.replace(inner, F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
+    return (
+        F.is_valid_utf8(s)
+        & (F.length(t) >= 2)
+        & t.startswith('"')
+        & t.endswith('"')
+        & ~unescaped.contains('"')
+    )
 
 
 def _parse_string_literal(literal: Column, options: dict[str, str] | None = None) -> Column:
+    """The parsed literal as a one-element array, NULL when the JSON parser rejects it."""
     # from_json only parses documents, so the literal is wrapped in an array.
-    arr = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>", options or {})
-    return F.get(arr, 0)
+    return F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>", options or {})
+
+
+def parse_json_string(value: Column | str) -> Column:
+    """A binary payload parsed as a JSON string literal: an array, NULL when it cannot be one.
+
+    The payload is one string literal exactly when the array has one element
+    (see ``status_of``); computing that in a later projection keeps the JSON
+    parser to one call per payload.
+    """
+    s = _col(value).cast("string")
+    return F.when(_single_literal_shape(s), _parse_string_literal(s))
+
+
+def status_of(value: Column | str, parsed: Column) -> Column:
+    """``ok``, ``null_payload`` or ``bad_json`` from a payload and its ``parse_json_string``."""
+    return (
+        F.when(_col(value).isNull(), F.lit(NULL_PAYLOAD))
+        .when(F.size(parsed) == 1, F.lit(OK))
+        .otherwise(F.lit(BAD_JSON))
+    )
+
+
+def text_of(parsed: Column) -> Column:
+    """The decoded text from a ``parse_json_string`` array, NULL unless it decodes."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
+def is_json_string_literal(text: Column | str) -> Column:
+    """True when ``text`` is exactly one JSON string literal (white space around allowed)."""
+    return F.coalesce(F.size(parse_json_string(text)) == 1, F.lit(False))
 
 
 def decode_status(value: Column | str) -> Column:
@@ -65,25 +107,16 @@ def decode_status(value: Column | str) -> Column:
     literal. Raw text, numbers, arrays, two strings in a row, bad escapes,
     unescaped control characters and invalid UTF-8 are ``bad_json``.
     """
-    v = _col(value)
-    s = v.cast("string")
-    return (
-        F.when(v.isNull(), F.lit(NULL_PAYLOAD))
-        .when(F.is_valid_utf8(s) & is_json_string_literal(s), F.lit(OK))
-        .otherwise(F.lit(BAD_JSON))
-    )
+    return status_of(value, parse_json_string(value))
 
 
-def decode_json_string(value: Column | str, status: Column | None = None) -> Column:
+def decode_json_string(value: Column | str) -> Column:
     """The text of a JSON string literal payload, NULL unless it decodes.
 
     Escapes are resolved, a surrogate pair of ``\\uXXXX`` escapes becoming one
-    character. Nothing is trimmed. Pass an already computed ``decode_status``
-    column as ``status`` to avoid validating twice.
+    character. Nothing is trimmed.
     """
-    v = _col(value)
-    st = decode_status(v) if status is None else status
-    return F.when(st == OK, _parse_string_literal(v.cast("string")))
+    return text_of(parse_json_string(value))
 
 
 def encode_json_string(text: Column | str) -> Column:
@@ -106,8 +139,12 @@ def encode_json_string(text: Column | str) -> Column:
 
 
 def has_literal_escape(text: Column | str) -> Column:
-    """True when the text holds a backslash, 'u' and four hex digits (either case)."""
-    return _col(text).rlike(LITERAL_ESCAPE_PATTERN)
+    """True when the text holds a backslash, 'u' and four hex digits (either case).
+
+    A plain substring test screens out most values before the regex runs.
+    """
+    t = _col(text)
+    return t.contains("\\u") & t.rlike(LITERAL_ESCAPE_PATTERN)
 
 
 def repair_literal_escapes(text: Column | str) -> Column:
@@ -122,5 +159,5 @@ def repair_literal_escapes(text: Column | str) -> Column:
     protected = F.regexp_replace(t, _KEEP_BACKSLASH, r"\\\\")
     quoted = F.regexp_replace(protected, '"', r'\\"')
     literal = F.concat(F.lit('"'), quoted, F.lit('"'))
-    decoded = _parse_string_literal(literal, {"allowUnquotedControlChars": "true"})
+    decoded = F.get(_parse_string_literal(literal, {"allowUnquotedControlChars": "true"}), 0)
     return F.when(has_literal_escape(t), decoded).otherwise(t)

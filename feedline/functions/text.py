@@ -21,8 +21,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_quotes(text: Column | str) -> Column:
-    """Remove every double quote (U+0022); nothing else changes, NULL stays NULL."""
-    return F.translate(_col(text), '"', "")
+    """Remove every double quote (U+0022); nothing else changes, NULL stays NULL.
+
+    A fixed-string replace works on the UTF-8 bytes directly, with no
+    per-character lookup.
+    """
+    return F.replace(_col(text), F.lit('"'), F.lit(""))
 
 
 def drop_trailing(text: Column | str, separator: str) -> Column:

@@ -14,6 +14,12 @@ the same DataFrame, so a stream can route both in one micro-batch.
 
 Every step is a narrow, per-row column expression: parsing never shuffles,
 and Catalyst keeps it inside whole-stage code generation.
+
+Each stage (decode, split, type) ends in observed metrics -- counts of its
+outcomes, visible in a stream's progress. They also stop the optimizer from
+rewriting a later filter (say ``reason IS NULL`` or ``n_fields >= 32``) into
+the expressions of the stage below, which would decode and split every
+message several times over.
 """
 
 from __future__ import annotations
@@ -40,20 +46,33 @@ def decode_payloads(messages: DataFrame, layout: L.RecordLayout, keep: Sequence[
     value = F.col("value")
     carry = [] if "value" in keep else ["value"]
     if layout.payload == "json":
-        status = J.decode_status(value)
-        line = J.decode_json_string(value, F.col(STATUS))
+        # Parse once; status and text both come from the parsed literal.
+        staged = messages.select(*keep, *carry, J.parse_json_string(value).alias("_parsed"))
+        status = J.status_of(value, F.col("_parsed"))
+        line = J.text_of(F.col("_parsed"))
     else:
+        staged = messages.select(*keep, *carry)
         status = F.when(value.isNull(), F.lit(J.NULL_PAYLOAD)).otherwise(F.lit(J.OK))
         line = value.cast("string")
-    staged = messages.select(*keep, *carry, status.alias(STATUS))
-    return staged.select(*keep, STATUS, line.alias(LINE))
+    decoded = staged.select(*keep, status.alias(STATUS), line.alias(LINE))
+    return decoded.observe(
+        _metrics_name(f"{layout.name}_decode"),
+        F.count_if(F.col(STATUS) == J.OK).alias("decoded"),
+        F.count_if(F.col(STATUS) == J.NULL_PAYLOAD).alias("null_payloads"),
+        F.count_if(F.col(STATUS) == J.BAD_JSON).alias("bad_json"),
+    )
 
 
 def split_lines(df: DataFrame, layout: L.RecordLayout, line: str = LINE) -> DataFrame:
     """Add ``fields`` (split, after quote removal when the layout asks) and ``n_fields``."""
     text = X.strip_quotes(line) if layout.strip_quotes else F.col(line)
     with_fields = df.withColumn(FIELDS, X.split_fields(text, layout.separator))
-    return with_fields.withColumn(N_FIELDS, F.size(FIELDS).cast("int"))
+    split = with_fields.withColumn(N_FIELDS, F.size(FIELDS).cast("int"))
+    return split.observe(
+        _metrics_name(f"{layout.name}_split"),
+        F.count_if(F.col(N_FIELDS) >= layout.min_fields).alias("complete"),
+        F.count_if(F.col(N_FIELDS) < layout.min_fields).alias("short"),
+    )
 
 
 def _typed_field(layout: L.RecordLayout, index: int, name: str) -> Column:
@@ -86,7 +105,11 @@ def type_fields(
             .when(bad_int, F.lit(L.BAD_INT))
         )
     out = staged.select(*keep, reason.alias(REASON), N_FIELDS, *layout.columns)
-    return observe_outcomes(out, metrics_name or f"{layout.name}_records_{uuid.uuid4().hex[:8]}")
+    return observe_outcomes(out, metrics_name or _metrics_name(f"{layout.name}_records"))
+
+
+def _metrics_name(stage: str) -> str:
+    return f"{stage}_{uuid.uuid4().hex[:8]}"
 
 
 def observe_outcomes(parsed: DataFrame, name: str) -> DataFrame:

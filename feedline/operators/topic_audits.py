@@ -57,9 +57,8 @@ def header_messages(messages: DataFrame, first_field: str = "dispositif", separa
     dropped, must start with ``first_field`` as its first field, compared
     without regard to case.
     """
-    status = J.decode_status("value")
-    staged = messages.select("topic", "partition", "offset", "value", status.alias("_status"))
-    text = X.strip_quotes(J.decode_json_string(F.col("value"), F.col("_status")))
+    staged = messages.select("topic", "partition", "offset", "value", J.decode_json_string("value").alias("_line"))
+    text = X.strip_quotes(F.col("_line"))
     no_bom = F.regexp_replace(text, "\\A\ufeff", "")
     first = F.substring_index(no_bom, separator, 1)
     return staged.filter(F.lower(first) == first_field.lower()).select("topic", "partition", "offset", "value")

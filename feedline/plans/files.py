@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.operators import records as P
+from feedline.operators.partitioning import spread
 from feedline.plans import sql_rules as Q
 from feedline.sources import files as FS
 from feedline.sources.tables import ParquetTable, read_table
@@ -28,7 +29,7 @@ LINE_REJECT_SCHEMA = T.StructType(
 
 
 def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.data_lines(read_table(spark, data_dir, "approval_lines"))
+    return FS.data_lines(spread(read_table(spark, data_dir, "approval_lines")))
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

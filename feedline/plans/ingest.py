@@ -25,6 +25,11 @@ from feedline.workspace import new_run_dir
 REPORT_SCHEMA = "report string, group_value string, departement string, Nombre_Agrements bigint"
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks per micro-batch for file topics, which deliver whole files as single splits."""
+    return spark.sparkContext.defaultParallelism
+
+
 def approval_topic(data_dir: str) -> FileTopic:
     return FileTopic(path=table_path(data_dir, "approval_messages"), name="approvals.raw")
 
@@ -33,7 +38,7 @@ def guest_topic(data_dir: str) -> FileTopic:
     return FileTopic(path=table_path(data_dir, "guest_messages"), name="guests.raw")
 
 
-def approval_ingest(run: str, topic, snapshots: Sequence[str] = ()) -> Ingest:
+def approval_ingest(run: str, topic, snapshots: Sequence[str] = (), spread_to: int | None = None) -> Ingest:
     """Ingest of approval messages into ``run``: stored table, reject table, checkpoint."""
     return Ingest(
         topic=topic,
@@ -42,10 +47,11 @@ def approval_ingest(run: str, topic, snapshots: Sequence[str] = ()) -> Ingest:
         rejects=reject_table(f"{run}/approval_rejects"),
         checkpoint=f"{run}/checkpoints/approvals",
         name="approvals",
+        spread_to=spread_to,
     )
 
 
-def guest_ingest(run: str, topic, snapshots: Sequence[str] = ()) -> Ingest:
+def guest_ingest(run: str, topic, snapshots: Sequence[str] = (), spread_to: int | None = None) -> Ingest:
     """Ingest of guest messages into ``run``: stored table, reject table, checkpoint."""
     return Ingest(
         topic=topic,
@@ -54,6 +60,7 @@ def guest_ingest(run: str, topic, snapshots: Sequence[str] = ()) -> Ingest:
         rejects=reject_table(f"{run}/guest_rejects"),
         checkpoint=f"{run}/checkpoints/guests",
         name="guests",
+        spread_to=spread_to,
     )
 
 
@@ -73,14 +80,14 @@ def subscribe_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_approval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the approval ingest appends after draining the topic."""
-    ing = approval_ingest(new_run_dir(spark, "ingest_approval_stream"), approval_topic(data_dir))
+    ing = approval_ingest(new_run_dir(spark, "ingest_approval_stream"), approval_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
 
 def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval messages the ingest rejects, with position, raw payload and reason."""
-    ing = approval_ingest(new_run_dir(spark, "approval_reject_table"), approval_topic(data_dir))
+    ing = approval_ingest(new_run_dir(spark, "approval_reject_table"), approval_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
@@ -88,21 +95,21 @@ def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def approvals_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored approval table after one ingest run appends the topic's accepted records."""
     run = new_run_dir(spark, "approvals_table_after_ingest")
-    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")])
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
 
 def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests the guest ingest appends after draining the guest topic."""
-    ing = guest_ingest(new_run_dir(spark, "ingest_guest_stream"), guest_topic(data_dir))
+    ing = guest_ingest(new_run_dir(spark, "ingest_guest_stream"), guest_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
 
 def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest messages the guest ingest rejects, with position, raw payload and reason."""
-    ing = guest_ingest(new_run_dir(spark, "guest_reject_table"), guest_topic(data_dir))
+    ing = guest_ingest(new_run_dir(spark, "guest_reject_table"), guest_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
@@ -110,7 +117,7 @@ def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def guests_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored guest table after one ingest run appends the guest topic's accepted records."""
     run = new_run_dir(spark, "guests_table_after_ingest")
-    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")])
+    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
@@ -155,7 +162,7 @@ def report_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main job: drain the approval topic into the stored table, then report and export."""
     run = new_run_dir(spark, "ingest_then_report")
-    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")])
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     result, _ = run_reports(spark, ing.table.read(spark), f"{run}/exports")
     return result
@@ -166,7 +173,7 @@ def file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "file_to_report")
     topic = FileTopic(path=f"{run}/topic", name="approvals.raw")
     publish_lines(_data_lines(spark, data_dir), topic)
-    ing = approval_ingest(run, topic, [table_path(data_dir, "approvals")])
+    ing = approval_ingest(run, topic, [table_path(data_dir, "approvals")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     result, _ = run_reports(spark, ing.table.read(spark), f"{run}/exports")
     return result
@@ -192,7 +199,7 @@ def export_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
     run = new_run_dir(spark, label)
-    live = LR.LiveReport(approval_topic(data_dir), build, f"{run}/report", f"{run}/checkpoint")
+    live = LR.LiveReport(approval_topic(data_dir), build, f"{run}/report", f"{run}/checkpoint", _cores(spark))
     return live.drain(spark)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.operators import reports as R
+from feedline.operators.partitioning import spread
 from feedline.sources.tables import ParquetTable, read_table, table_path
 
 COLS = ", ".join(L.APPROVAL_COLUMNS)
@@ -189,7 +190,7 @@ def repair_escaped(df: DataFrame) -> DataFrame:
 
 def repair_escaped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row, with literal escapes left by an older loader decoded."""
-    return repair_escaped(_approvals(spark, data_dir))
+    return repair_escaped(spread(_approvals(spark, data_dir)))
 
 
 def activity_report_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:

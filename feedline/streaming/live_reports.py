@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline import layouts as L
 from feedline.operators import records as P
 from feedline.operators import reports as R
+from feedline.operators.partitioning import spread_stream
 from feedline.sources.topic import StartingOffsets
 
 EPOCH_COLUMN = "report_epoch"
@@ -60,6 +61,7 @@ class LiveReport:
     build: Callable[[DataFrame], DataFrame]
     output: str
     checkpoint: str
+    spread_to: int | None = None  # round-robin micro-batches over this many tasks before parsing
 
     def _write(self, batch: DataFrame, epoch: int) -> None:
         (
@@ -73,8 +75,8 @@ class LiveReport:
     def start(
         self, spark: SparkSession, trigger: str = "10 seconds", starting_offsets: StartingOffsets = "earliest"
     ) -> StreamingQuery:
-        stream = self.topic.read_stream(spark, starting_offsets)
-        parsed = P.parse_messages(stream, L.APPROVALS, ("timestamp",))
+        stream = spread_stream(self.topic.read_stream(spark, starting_offsets), self.spread_to)
+        parsed = P.parse_messages(stream, L.APPROVALS, ("timestamp",), "live_report_records")
         writer = (
             self.build(parsed)
             .writeStream.outputMode("complete")

@@ -30,6 +30,13 @@ PAYLOADS = [
     (b"raw;text", "bad_json", None),
     (b'"\xff"', "bad_json", None),
     (b'"\\u00e"', "bad_json", None),
+    (b'"abc\\"', "bad_json", None),
+    (b'"a\\\\"b"', "bad_json", None),
+    (b'"a\\\\\\"b"', "ok", 'a\\"b'),
+    (b'"\\u0000"', "ok", "\x00"),
+    (b'"', "bad_json", None),
+    (b'"a", "b"', "bad_json", None),
+    (b'\t"x"\r\n', "ok", "x"),
     (None, "null_payload", None),
 ]
 
