@@ -16,6 +16,17 @@ from feedline.sources.tables import ParquetTable, read_table
 from feedline.sources.topic import FileTopic
 from feedline.workspace import new_run_dir
 
+# The jobs this module offers, each a function of (spark, data_dir).
+JOB_NAMES = (
+    "scan_text_lines",
+    "encode_json_string",
+    "payload_roundtrip_check",
+    "publish_approval_files",
+    "batch_file_ingest",
+    "approval_line_rejects",
+)
+
+
 LINE_POSITION = ["file_name", "line_no"]
 
 LINE_REJECT_SCHEMA = T.StructType(

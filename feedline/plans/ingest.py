@@ -22,6 +22,27 @@ from feedline.streaming import live_reports as LR
 from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, reject_table
 from feedline.workspace import new_run_dir
 
+# The jobs this module offers, each a function of (spark, data_dir).
+JOB_NAMES = (
+    "subscribe_topic",
+    "ingest_approval_stream",
+    "approval_reject_table",
+    "approvals_table_after_ingest",
+    "ingest_guest_stream",
+    "guest_reject_table",
+    "guests_table_after_ingest",
+    "ingest_then_report",
+    "report_run_export",
+    "file_to_report",
+    "export_csv",
+    "export_run_snapshot",
+    "streaming_activity_report",
+    "streaming_year_report",
+    "streaming_reject_counts",
+    "streaming_hourly_ingest_counts",
+)
+
+
 REPORT_SCHEMA = "report string, group_value string, departement string, Nombre_Agrements bigint"
 
 

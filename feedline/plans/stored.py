@@ -15,18 +15,33 @@ from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.operators import reports as R
 from feedline.operators.partitioning import spread
-from feedline.sources.tables import ParquetTable, read_table, table_path
-
-COLS = ", ".join(L.APPROVAL_COLUMNS)
+from feedline.sources.tables import read_table
+
+# The jobs this module offers, each a function of (spark, data_dir).
+JOB_NAMES = (
+    "company_designation_variants",
+    "year_coverage_by_department",
+    "scan_stored_approvals",
+    "filter_like_year",
+    "filter_equals_and",
+    "group_count",
+    "order_by_count",
+    "preview_rows",
+    "report_year_by_department",
+    "report_activity_by_department",
+    "year_report_any_country",
+    "activity_report_all_activities",
+    "top_departments_per_activity",
+    "run_named_sql",
+    "escaped_text_audit",
+    "repair_escaped_text",
+    "activity_report_after_repair",
+    "stored_duplicate_rows",
+    "approx_distinct_companies_by_department",
+)
 
 
-def stored_approvals(spark: SparkSession, data_dir: str) -> ParquetTable:
-    """The stored approval table as held in the data folder."""
-    return ParquetTable(
-        path=f"{data_dir.rstrip('/')}/approvals.appended",
-        schema=L.APPROVAL_SCHEMA,
-        snapshots=(table_path(data_dir, "approvals"),),
-    )
+COLS = ", ".join(L.APPROVAL_COLUMNS)
 
 
 def _approvals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,3 +241,51 @@ def approx_distinct_companies_by_department(spark: SparkSession, data_dir: str)
     return df.groupBy("departement").agg(
         F.approx_count_distinct("numero_siren", rsd=0.01).cast("double").alias("companies_estimate")
     )
+
+
+def company_designation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies stored under more than one spelling of their name.
+
+    Per company number: distinct exact spellings, distinct spellings once
+    literal escapes are repaired, and distinct normalised spellings
+    (repaired, lower-cased, white space collapsed and trimmed). Names are
+    first reduced to distinct (company, spelling) pairs with a partial
+    aggregation, so the repair runs once per spelling, not once per row.
+    """
+    pairs = (
+        _approvals(spark, data_dir)
+        .select("numero_siren", "designation")
+        .filter(F.col("designation").isNotNull())
+        .groupBy("numero_siren", "designation")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    repaired = J.repair_literal_escapes("designation")
+    normalised = F.trim(F.regexp_replace(F.lower(repaired), r"\s+", " "))
+    spelled = pairs.select("numero_siren", "designation", repaired.alias("_repaired"), normalised.alias("_normal"))
+    out = spelled.groupBy("numero_siren").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.count_distinct("_repaired").alias("repaired_spellings"),
+        F.count_distinct("_normal").alias("normalised_spellings"),
+    )
+    return out.filter(F.col("spellings") > 1)
+
+
+def year_coverage_by_department(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
+    """Approvals covering each single year, per department, in one country.
+
+    A year text such as ``2014,2015`` counts once for 2014 and once for 2015;
+    empty pieces are skipped. Each row yields at most a handful of years, so
+    the explode stays narrow and the count is partially aggregated.
+    """
+    df = R.filter_equals_and(_approvals(spark, data_dir), {"pays": country})
+    years = df.select(F.explode(F.split("annee_agrement", ",", -1)).alias("year"), "departement")
+    counted = R.group_count(years.filter(F.col("year") != ""), ["year", "departement"])
+    return R.order_by_count(counted, ["year", "departement"])
+
+
+YEAR_COVERAGE_BY_DEPARTMENT_SQL = """
+SELECT year, departement, COUNT(*) AS Nombre_Agrements
+FROM (SELECT unnest(string_split(annee_agrement, ',')) AS year, departement
+      FROM approvals WHERE pays = 'France') y
+WHERE year <> '' GROUP BY year, departement
+"""

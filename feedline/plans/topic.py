@@ -19,6 +19,30 @@ from feedline.operators.partitioning import spread
 from feedline.plans import sql_rules as Q
 from feedline.sources.tables import read_table
 
+# The jobs this module offers, each a function of (spark, data_dir).
+JOB_NAMES = (
+    "message_key_mismatch_audit",
+    "decode_payload_json",
+    "decode_payload_raw",
+    "strip_quotes",
+    "split_fields",
+    "filter_min_fields",
+    "int_or_zero",
+    "int_strict",
+    "project_approvals",
+    "project_guests",
+    "reject_reason_summary",
+    "field_count_histogram",
+    "shifted_record_audit",
+    "bad_int_field_audit",
+    "header_message_audit",
+    "duplicate_payload_audit",
+    "late_message_audit",
+    "offset_gap_audit",
+    "partition_offset_summary",
+)
+
+
 POSITION = list(L.TOPIC_POSITION)
 
 
@@ -284,3 +308,49 @@ SELECT topic, "partition", COUNT(*) AS messages, MIN("offset") AS min_offset, MA
        COUNT(*) FILTER (WHERE value IS NULL) AS null_values
 FROM approval_messages GROUP BY topic, "partition"
 """
+
+
+def message_key_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed approval messages whose key is not the company number of their own record.
+
+    A key, when present, is a company number as text. ``problem`` is
+    ``key_not_int`` (the key is not a strict integer), ``no_record`` (the
+    payload has no decodable record reaching the company number field) or
+    ``mismatch`` (both are integers and differ).
+    """
+    m = _messages_to_parse(spark, data_dir).filter(F.col("key").isNotNull())
+    keyed = m.select(*POSITION, F.col("key").cast("string").alias("key_text"), "value")
+    decoded = P.decode_payloads(keyed, L.APPROVALS, [*POSITION, "key_text"])
+    split = P.split_lines(decoded, L.APPROVALS)
+    siren_at = L.APPROVAL_COLUMNS.index("numero_siren")
+    siren_text = F.when(F.col(P.N_FIELDS) > siren_at, X.field(P.FIELDS, siren_at))
+    staged = split.select(
+        *POSITION,
+        "key_text",
+        X.int_strict("key_text").alias("_key"),
+        X.int_strict(siren_text).alias("numero_siren"),
+    )
+    problem = (
+        F.when(F.col("_key").isNull(), F.lit("key_not_int"))
+        .when(F.col("numero_siren").isNull(), F.lit("no_record"))
+        .when(F.col("_key") != F.col("numero_siren"), F.lit("mismatch"))
+    )
+    out = staged.select(*POSITION, "key_text", "numero_siren", problem.alias("problem"))
+    return out.filter(F.col("problem").isNotNull())
+
+
+MESSAGE_KEY_MISMATCH_AUDIT_SQL = (
+    Q.APPROVAL_PARSE_CTE
+    + """
+, keyed AS (
+  SELECT topic, "partition", "offset", decode(key) AS key_text,
+         CASE WHEN regexp_full_match(decode(key), '[+-]?[0-9]+') THEN TRY_CAST(decode(key) AS INTEGER) END AS k,
+         CASE WHEN n_fields > 10 AND regexp_full_match(fields[11], '[+-]?[0-9]+')
+              THEN TRY_CAST(fields[11] AS INTEGER) END AS numero_siren
+  FROM typ JOIN approval_messages USING (topic, "partition", "offset") WHERE key IS NOT NULL
+)
+SELECT topic, "partition", "offset", key_text, numero_siren,
+       CASE WHEN k IS NULL THEN 'key_not_int' WHEN numero_siren IS NULL THEN 'no_record' ELSE 'mismatch' END
+FROM keyed WHERE k IS NULL OR numero_siren IS NULL OR k <> numero_siren
+"""
+)

@@ -77,3 +77,25 @@ def test_distinct_company_estimate_within_bounds(spark, small_dir):
     for dep, est in S.approx_distinct_companies_by_department(spark, small_dir).collect():
         n = exact[dep]
         assert abs(est - n) <= (2 if n < 40 else 0.05 * n)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_year_coverage(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(S.year_coverage_by_department(spark, data_dir), data_dir, S.YEAR_COVERAGE_BY_DEPARTMENT_SQL)
+
+
+def test_designation_variants_match_brute_force(spark, odd_dir):
+    import re
+
+    import pandas as pd
+    from test_codec import _python_repair
+
+    df = pd.read_parquet(f"{odd_dir}/approvals.parquet", columns=["numero_siren", "designation"])
+    df = df[df.designation.notna()].drop_duplicates()
+    df["rep"] = df.designation.map(_python_repair)
+    df["norm"] = df.rep.map(lambda s: re.sub(r"\s+", " ", s.lower()).strip(" \t\n\x0b\f\r"))
+    g = df.groupby("numero_siren").agg(a=("designation", "nunique"), b=("rep", "nunique"), c=("norm", "nunique"))
+    want = {(int(k), r.a, r.b, r.c) for k, r in g[g.a > 1].iterrows()}
+    got = {tuple(r) for r in S.company_designation_variants(spark, odd_dir).collect()}
+    assert got == want

@@ -43,3 +43,9 @@ def test_order_audits_across_bucket_edges(spark, odd_dir, width):
     messages = spark.read.parquet(f"{odd_dir}/approval_messages.parquet")
     assert_same_rows(A.late_messages(messages, width), odd_dir, T.LATE_MESSAGE_AUDIT_SQL)
     assert_same_rows(A.offset_gaps(messages, width), odd_dir, T.OFFSET_GAP_AUDIT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
+def test_key_mismatch_audit(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(T.message_key_mismatch_audit(spark, data_dir), data_dir, T.MESSAGE_KEY_MISMATCH_AUDIT_SQL)
