@@ -1,8 +1,9 @@
 """Export files: their lines as a table, and CSV exports of reports.
 
-Export files arrive as a table of lines (``file_name, line_no, line``). Line
-1 of each file is its header; Windows files end lines with a carriage
-return. ``data_lines`` turns that table into the lines that carry records.
+Export files arrive as a table of lines (``file_name, line_no, line``) or as
+raw files (``read_export_files`` numbers their lines). Line 1 of each file
+is its header; Windows files end lines with a carriage return. ``data_lines``
+turns the lines into those that carry records.
 
 Reports are exported as folders of comma-separated parts with a header.
 ``export_run`` writes every report of one run under one shared local-time
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -35,6 +37,36 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw UTF-8 export files as ``file_name, line_no, line`` (every line, header included).
+
+    Lines end at ``\\n``; a carriage return before it stays in the line (see
+    ``data_lines``). A byte-order mark at the very start of a file is dropped
+    by the line reader, so a header line comes back without it. Line numbers are exact and need no sort: a file split
+    keeps its lines in order, so a line's number is its place within its split
+    plus the lines of the file's earlier splits, taken from a small summary
+    with one row per split.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    splits = tagged.groupBy("_path", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "_path", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = tagged.join(starts, ["_path", "_split"])
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write comma-separated parts with a header, replacing whatever the folder held."""
     df.write.mode("overwrite").option("header", True).csv(path)
