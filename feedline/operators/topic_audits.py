@@ -25,7 +25,8 @@ _PART = ["topic", "partition"]
 
 
 def _bucket(width: int) -> Column:
-    return F.floor(F.col("offset") / F.lit(width)).cast("long")
+    """The offset bucket, by integer division (exact for every 64-bit offset)."""
+    return F.expr(f"offset div {int(width)}")
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ kinds share one small interface:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +101,9 @@ class JdbcTable:
     num_partitions: int | None = None
     fetch_size: int = 10_000
     batch_size: int = 10_000
+    # At most this many concurrent connections when writing (the rows are
+    # coalesced to as many tasks); None writes from every task.
+    write_connections: int | None = None
     column_types: str | None = None  # createTableColumnTypes for a new table
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -130,6 +133,8 @@ class JdbcTable:
             .option("dbtable", self.table)
             .option("batchsize", str(self.batch_size))
         )
+        if self.write_connections:
+            writer = writer.option("numPartitions", str(self.write_connections))
         if self.column_types:
             writer = writer.option("createTableColumnTypes", self.column_types)
         for k, v in self.properties.items():
