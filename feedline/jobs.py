@@ -15,8 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _public(module) -> dict[str, Job]:
-    names = [n for n in getattr(module, "JOB_NAMES", ())]
-    return {n: getattr(module, n) for n in names}
+    return {name: getattr(module, name) for name in module.JOB_NAMES}
 
 
 JOBS: dict[str, Job] = {

@@ -43,9 +43,6 @@ JOB_NAMES = (
 )
 
 
-REPORT_SCHEMA = "report string, group_value string, departement string, Nombre_Agrements bigint"
-
-
 def _cores(spark: SparkSession) -> int:
     """Tasks per micro-batch for file topics, which deliver whole files as single splits."""
     return spark.sparkContext.defaultParallelism

@@ -99,3 +99,32 @@ def test_designation_variants_match_brute_force(spark, odd_dir):
     want = {(int(k), r.a, r.b, r.c) for k, r in g[g.a > 1].iterrows()}
     got = {tuple(r) for r in S.company_designation_variants(spark, odd_dir).collect()}
     assert got == want
+
+
+def _repaired_frame(folder):
+    import pandas as pd
+    from test_codec import _python_repair
+
+    from feedline import layouts as L
+
+    df = pd.read_parquet(f"{folder}/approvals.parquet")
+    for c in L.APPROVAL_STRING_COLUMNS:
+        df[c] = df[c].map(lambda v: None if v is None else _python_repair(v))
+    return df
+
+
+def test_repair_matches_brute_force(spark, odd_dir):
+    from oracle import as_multiset
+
+    want = _repaired_frame(odd_dir)
+    got = S.repair_escaped_text(spark, odd_dir).collect()
+    assert as_multiset(got) == as_multiset(want.astype(object).where(want.notna(), None).itertuples(index=False))
+
+
+def test_activity_report_after_repair_matches_brute_force(spark, odd_dir):
+    df = _repaired_frame(odd_dir)
+    kept = df[(df.activite == "Chimie") & (df.pays == "France")]
+    counts = kept.groupby(["activite", "departement"], dropna=False).size()
+    want = Counter({(a, None if d != d else d, int(n)) for (a, d), n in counts.items()})
+    got = Counter(tuple(r) for r in S.activity_report_after_repair(spark, odd_dir).collect())
+    assert got == want
