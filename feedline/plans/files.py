@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,11 +83,18 @@ def publish_approval_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str | None = None) -> None:
-    """Batch load: parse data lines, append accepted records, keep rejected lines with a reason."""
-    parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"])
-    parsed = parsed.checkpoint(eager=True)  # parse once for both writes
-    table.append(P.accepted(parsed, L.APPROVALS), batch_key)
-    rejects.append(P.rejected(parsed, [*LINE_POSITION, "line"]), batch_key)
+    """Batch load: parse data lines, append accepted records, keep rejected lines with a reason.
+
+    The parsed lines are kept (memory, then disk) for the two writes; a lost
+    executor re-parses its splits of the immutable input. With a
+    ``batch_key``, loading the same files again replaces the earlier load.
+    """
+    parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table.append(P.accepted(parsed, L.APPROVALS), batch_key)
+        rejects.append(P.rejected(parsed, [*LINE_POSITION, "line"]), batch_key)
+    finally:
+        parsed.unpersist()
 
 
 def batch_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
