@@ -32,7 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a folder shared by the cluster for this job"
             )
         root = tempfile.mkdtemp(prefix="feedline-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
