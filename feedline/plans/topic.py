@@ -21,6 +21,7 @@ from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
+    "guest_id_name_conflicts",
     "message_key_mismatch_audit",
     "decode_payload_json",
     "decode_payload_raw",
@@ -354,3 +355,30 @@ SELECT topic, "partition", "offset", key_text, numero_siren,
 FROM keyed WHERE k IS NULL OR numero_siren IS NULL OR k <> numero_siren
 """
 )
+
+
+def guest_id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest ids that carry more than one distinct name across stored and incoming guests.
+
+    Stored guests and the accepted guest messages are combined; per id,
+    ``names`` counts distinct non-NULL names and ``rows`` all rows. Rows are
+    first reduced to distinct (id, name) pairs with their row counts, so an
+    id repeated very often costs one row per name in the shuffle.
+    """
+    stored_rows = read_table(spark, data_dir, "guests").select("id", "name")
+    incoming = P.accepted(parsed_guests(spark, data_dir), L.GUESTS)
+    pairs = stored_rows.unionByName(incoming).groupBy("id", "name").agg(F.count(F.lit(1)).alias("_rows"))
+    per_id = pairs.groupBy("id").agg(
+        F.count("name").alias("names"),
+        F.sum("_rows").alias("rows"),
+    )
+    return per_id.filter(F.col("names") > 1)
+
+
+GUEST_ID_NAME_CONFLICTS_SQL = (
+    Q.GUEST_PARSE_CTE
+    + """
+, allg AS (SELECT id, name FROM guests UNION ALL SELECT id, name FROM parsed WHERE reason IS NULL)
+SELECT id, COUNT(DISTINCT name) AS names, COUNT(*) AS rows FROM allg GROUP BY id HAVING COUNT(DISTINCT name) > 1
+"""
+)

@@ -49,3 +49,9 @@ def test_order_audits_across_bucket_edges(spark, odd_dir, width):
 def test_key_mismatch_audit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(T.message_key_mismatch_audit(spark, data_dir), data_dir, T.MESSAGE_KEY_MISMATCH_AUDIT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_guest_id_name_conflicts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(T.guest_id_name_conflicts(spark, data_dir), data_dir, T.GUEST_ID_NAME_CONFLICTS_SQL)
