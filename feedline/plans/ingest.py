@@ -169,6 +169,25 @@ def run_reports(
     return long_form, exports
 
 
+def ingest_and_report(
+    spark: SparkSession,
+    ingest: Ingest,
+    export_root: str,
+    trigger: str = AVAILABLE_NOW,
+    wait_seconds: float | None = None,
+    show: bool = True,
+) -> DataFrame:
+    """The main job over any topic and store: ingest, then report, print and export.
+
+    With ``available_now`` the topic is drained before reporting; with a
+    processing-time trigger the ingest runs for ``wait_seconds`` (30 in the
+    original set-up) and is stopped, or forever when ``wait_seconds`` is None.
+    """
+    ingest.run(spark, trigger, wait_seconds)
+    result, _ = run_reports(spark, ingest.table.read(spark), export_root, show=show)
+    return result
+
+
 def report_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting job alone: both configured reports over the stored table, printed and exported."""
     run = new_run_dir(spark, "report_run_export")
@@ -181,9 +200,7 @@ def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main job: drain the approval topic into the stored table, then report and export."""
     run = new_run_dir(spark, "ingest_then_report")
     ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
-    ing.run(spark, AVAILABLE_NOW)
-    result, _ = run_reports(spark, ing.table.read(spark), f"{run}/exports")
-    return result
+    return ingest_and_report(spark, ing, f"{run}/exports")
 
 
 def file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +209,7 @@ def file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(path=f"{run}/topic", name="approvals.raw")
     publish_lines(_data_lines(spark, data_dir), topic)
     ing = approval_ingest(run, topic, [table_path(data_dir, "approvals")], _cores(spark))
-    ing.run(spark, AVAILABLE_NOW)
-    result, _ = run_reports(spark, ing.table.read(spark), f"{run}/exports")
-    return result
+    return ingest_and_report(spark, ing, f"{run}/exports")
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

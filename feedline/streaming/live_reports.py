@@ -45,8 +45,13 @@ def reject_counts(parsed: DataFrame) -> DataFrame:
 
 
 def hourly_counts(parsed: DataFrame) -> DataFrame:
-    """Accepted and rejected messages per UTC hour of producer time."""
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour_start")
+    """Accepted and rejected messages per UTC hour of producer time.
+
+    The hour is cut on epoch microseconds, so it is the UTC hour whatever the
+    session time zone.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour_start")
     return parsed.groupBy(hour).agg(
         F.count_if(F.col(P.REASON).isNull()).alias("accepted"),
         F.count_if(F.col(P.REASON).isNotNull()).alias("rejected"),

@@ -61,3 +61,14 @@ def test_run_snapshot_counts_match_reports(spark, small_dir):
     stamps = {v.directory[len("resultN"):] for v in got.values()}
     assert len(stamps) == 1 and all(v.directory.endswith(".csv") for v in got.values())
     assert got["request1"].directory.startswith("result1") and got["request2"].directory.startswith("result2")
+
+
+def test_hourly_counts_are_utc_hours_in_any_session_zone(spark, small_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = IG.streaming_hourly_ingest_counts(spark, small_dir)
+        rows = [(r.hour_start, r.accepted, r.rejected) for r in got.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got_utc = spark.createDataFrame(rows, "hour_start timestamp, accepted long, rejected long")
+    assert_same_rows(got_utc, small_dir, IG.STREAMING_HOURLY_INGEST_COUNTS_SQL)
