@@ -180,8 +180,8 @@ def ingest_and_report(
     """The main job over any topic and store: ingest, then report, print and export.
 
     With ``available_now`` the topic is drained before reporting; with a
-    processing-time trigger the ingest runs for ``wait_seconds`` (30 in the
-    original set-up) and is stopped, or forever when ``wait_seconds`` is None.
+    processing-time trigger the ingest runs for ``wait_seconds`` (say 30) and
+    is then stopped, or forever when ``wait_seconds`` is None.
     """
     ingest.run(spark, trigger, wait_seconds)
     result, _ = run_reports(spark, ingest.table.read(spark), export_root, show=show)
