@@ -19,7 +19,7 @@ from feedline.sources import files as FS
 from feedline.sources.tables import ParquetTable, table_path
 from feedline.sources.topic import FileTopic
 from feedline.streaming import live_reports as LR
-from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, reject_table
+from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, outcome_table, reject_table
 from feedline.workspace import new_run_dir
 
 # The jobs this module offers, each a function of (spark, data_dir).
@@ -28,6 +28,7 @@ JOB_NAMES = (
     "ingest_approval_stream",
     "approval_reject_table",
     "approvals_table_after_ingest",
+    "ingest_batch_outcomes",
     "ingest_guest_stream",
     "guest_reject_table",
     "guests_table_after_ingest",
@@ -66,6 +67,7 @@ def approval_ingest(run: str, topic, snapshots: Sequence[str] = (), spread_to: i
         checkpoint=f"{run}/checkpoints/approvals",
         name="approvals",
         spread_to=spread_to,
+        outcomes=outcome_table(f"{run}/approval_batches"),
     )
 
 
@@ -118,6 +120,13 @@ def approvals_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
     return ing.table.read(spark)
 
 
+def ingest_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest batch and topic partition: offset range, accepted and rejected messages."""
+    ing = approval_ingest(new_run_dir(spark, "ingest_batch_outcomes"), approval_topic(data_dir), spread_to=_cores(spark))
+    ing.run(spark, AVAILABLE_NOW)
+    return ing.outcomes.read(spark)
+
+
 def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests the guest ingest appends after draining the guest topic."""
     ing = guest_ingest(new_run_dir(spark, "ingest_guest_stream"), guest_topic(data_dir), spread_to=_cores(spark))

@@ -72,3 +72,16 @@ def test_hourly_counts_are_utc_hours_in_any_session_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     got_utc = spark.createDataFrame(rows, "hour_start timestamp, accepted long, rejected long")
     assert_same_rows(got_utc, small_dir, IG.STREAMING_HOURLY_INGEST_COUNTS_SQL)
+
+
+def test_batch_outcomes_add_up_per_partition(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    got = IG.ingest_batch_outcomes(spark, odd_dir).groupBy("topic", "partition").agg(
+        F.min("first_offset"), F.max("last_offset"), F.sum("accepted"), F.sum("rejected")
+    )
+    sql = IG.Q.APPROVAL_PARSE_CTE + (
+        'SELECT topic, "partition", MIN("offset"), MAX("offset"), COUNT(*) FILTER (WHERE reason IS NULL), '
+        'COUNT(*) FILTER (WHERE reason IS NOT NULL) FROM parsed GROUP BY topic, "partition"'
+    )
+    assert_same_rows(got, odd_dir, sql)
