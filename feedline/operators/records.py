@@ -95,14 +95,14 @@ def type_fields(
     bad_int = F.lit(False)
     for c in layout.int_columns:
         bad_int = bad_int | F.col(c).isNull()
-    reason = F.when(F.col(N_FIELDS).isNull() | (F.col(N_FIELDS) < layout.min_fields), F.lit(L.TOO_FEW_FIELDS))
-    reason = reason.when(bad_int, F.lit(L.BAD_INT))
+    short = F.col(N_FIELDS).isNull() | (F.col(N_FIELDS) < layout.min_fields)
+    reason = F.when(short, F.lit(L.TOO_FEW_FIELDS)).when(bad_int, F.lit(L.BAD_INT))
     if STATUS in df.columns:
+        # Decoding failures come first; text lines have no decode step.
         reason = (
             F.when(F.col(STATUS) == J.NULL_PAYLOAD, F.lit(L.NULL_PAYLOAD))
             .when(F.col(STATUS) == J.BAD_JSON, F.lit(L.BAD_JSON))
-            .when(F.col(N_FIELDS) < layout.min_fields, F.lit(L.TOO_FEW_FIELDS))
-            .when(bad_int, F.lit(L.BAD_INT))
+            .otherwise(reason)
         )
     out = staged.select(*keep, reason.alias(REASON), N_FIELDS, *layout.columns)
     return observe_outcomes(out, metrics_name or _metrics_name(f"{layout.name}_records"))
