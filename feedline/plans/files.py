@@ -13,7 +13,7 @@ from feedline.operators import records as P
 from feedline.operators.partitioning import spread
 from feedline.plans import sql_rules as Q
 from feedline.sources import files as FS
-from feedline.sources.tables import ParquetTable, read_table
+from feedline.sources.tables import ParquetTable, read_table, table_path
 from feedline.sources.topic import FileTopic
 from feedline.workspace import new_run_dir
 
@@ -100,10 +100,10 @@ def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str |
 def batch_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files straight into a stored table in one batch; the rows appended."""
     run = new_run_dir(spark, "batch_file_ingest")
-    table = ParquetTable(f"{run}/approvals", L.APPROVAL_SCHEMA)
+    table = ParquetTable(f"{run}/approvals", L.APPROVAL_SCHEMA, (table_path(data_dir, "approvals"),))
     rejects = ParquetTable(f"{run}/line_rejects", LINE_REJECT_SCHEMA)
     load_lines(_data_lines(spark, data_dir), table, rejects, "files")
-    return table.read(spark)
+    return table.read_appended(spark)
 
 
 def approval_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

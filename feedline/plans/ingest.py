@@ -99,10 +99,11 @@ def subscribe_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_approval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the approval ingest appends after draining the topic."""
-    ing = approval_ingest(new_run_dir(spark, "ingest_approval_stream"), approval_topic(data_dir), spread_to=_cores(spark))
+    """Records the approval ingest appends to the stored table after draining the topic."""
+    run = new_run_dir(spark, "ingest_approval_stream")
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
-    return ing.table.read(spark)
+    return ing.table.read_appended(spark)
 
 
 def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +129,11 @@ def ingest_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guests the guest ingest appends after draining the guest topic."""
-    ing = guest_ingest(new_run_dir(spark, "ingest_guest_stream"), guest_topic(data_dir), spread_to=_cores(spark))
+    """Guests the guest ingest appends to the stored guest table after draining the guest topic."""
+    run = new_run_dir(spark, "ingest_guest_stream")
+    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")], _cores(spark))
     ing.run(spark, AVAILABLE_NOW)
-    return ing.table.read(spark)
+    return ing.table.read_appended(spark)
 
 
 def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,13 @@ class ParquetTable:
             out = out.unionByName(p)
         return out
 
+    def read_appended(self, spark: SparkSession) -> DataFrame:
+        """Only the rows appended to this table, not those of its snapshots."""
+        appended = self._read_appended(spark)
+        if appended is None:
+            return spark.createDataFrame([], self.schema)
+        return appended.select(*[f.name for f in self.schema.fields])
+
     def _read_appended(self, spark: SparkSession) -> DataFrame | None:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
         try:
