@@ -67,7 +67,9 @@ def test_named_sql_equals_dataframe_reports(spark, small_dir):
     assert Counter(tuple(r) for r in got.collect()) == Counter(want)
 
 
-def test_distinct_company_estimate_within_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+def test_distinct_company_estimate_within_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     exact = dict(
         duckdb_rows(
             small_dir,
