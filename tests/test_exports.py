@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter
 
 from feedline.sources import files as FS
@@ -28,3 +29,25 @@ def test_run_snapshots_keep_earlier_runs(spark, scratch_dir):
     assert [e.directory for e in one] == ["result120240101_000000.csv", "result220240101_000000.csv"]
     counts = {(r.report, r.directory): r.rows for r in FS.exported_row_counts(spark, one + two).collect()}
     assert len(counts) == 4 and set(counts.values()) == {1}
+
+
+def test_activity_report_export_format(spark, scratch_dir):
+    from feedline.operators import reports as R
+
+    # Made-up departments with a known count distribution, apostrophes and literal escapes.
+    counts = [7, 5] + [3] * 3 + [2] * 7 + [1] * 18
+    names = [f"Dep {i}" for i in range(len(counts))]
+    names[1], names[10], names[20] = "Rh\\u00f4ne", "Côtes-d'Armor", "H\\u00e9rault"
+    rows = [("CIR", "Chimie", n, "France") for n, c in zip(names, counts) for _ in range(c)]
+    rows += [("CIR", "Chimie", "Dep 0", "Belgique"), ("CIR", "Optique", "Dep 0", "France")]
+    table = spark.createDataFrame(rows, "dispositif string, activite string, departement string, pays string")
+    report = R.activity_by_department().run(table)
+    FS.export_csv(report, f"{scratch_dir}/out")
+    parts = sorted(glob.glob(f"{scratch_dir}/out/part-*.csv"))
+    texts = [open(p, encoding="utf-8").read().splitlines() for p in parts]
+    assert all(t[0] == "activite,departement,Nombre_Agrements" for t in texts)
+    lines = [line for t in texts for line in t[1:]]
+    body = [line.split(",") for line in lines]
+    assert len(body) == 30 and sum(int(b[2]) for b in body) == 53
+    assert [int(b[2]) for b in body] == sorted((int(b[2]) for b in body), reverse=True)
+    assert "Chimie,Côtes-d'Armor,2" in lines and "Chimie,Rh\\u00f4ne,5" in lines
