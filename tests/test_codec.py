@@ -6,7 +6,6 @@ import json
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedline.functions import json_codec as J
 from feedline.functions import text as X

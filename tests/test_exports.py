@@ -16,7 +16,8 @@ def test_export_csv_replaces_folder(spark, scratch_dir):
     second = spark.createDataFrame([("Chimie", " C ", 2), ("Chimie", "", 1), ("x,y", 'q"z', 1)], SCHEMA)
     FS.export_csv(first, path)
     FS.export_csv(second, path)
-    back = Counter(tuple(r) for r in FS.read_csv_export(spark, path, spark.createDataFrame([], SCHEMA).schema).collect())
+    schema = spark.createDataFrame([], SCHEMA).schema
+    back = Counter(tuple(r) for r in FS.read_csv_export(spark, path, schema).collect())
     assert back == Counter([("Chimie", "C", 2), ("Chimie", None, 1), ("x,y", 'q"z', 1)])
     header = spark.read.text(path).filter("value LIKE 'activite%'").first().value
     assert header == "activite,departement,Nombre_Agrements"
