@@ -3,11 +3,18 @@
     python -m feedline list
     python -m feedline run JOB --data-dir DIR [--master local[8]] [--show N] [--output DIR]
         [--conf key=value ...]
+    python -m feedline report (--parquet PATH | --jdbc-url URL --jdbc-table NAME [--jdbc-option k=v ...])
+        --export-root DIR [--sql name=SELECT ...] [--master ...] [--conf key=value ...]
 
 ``--data-dir`` names the folder holding the input tables (``<name>.parquet``).
 Jobs that write (ingest, exports) do so under ``spark.checkpoint.dir``.
 ``--output`` writes the job's result as Parquet; otherwise ``--show`` rows
 are printed.
+
+``report`` registers the stored table as view ``dataset``, runs each named
+SQL text (the configured two reports when no ``--sql`` is given), prints
+each result and exports it as ``result<N><yyyyMMdd_HHmmss>.csv`` under
+``--export-root``.
 """
 
 from __future__ import annotations
@@ -16,7 +23,10 @@ import argparse
 import sys
 
 from feedline.jobs import JOBS
+from feedline.operators.reports import CONFIGURED_REPORT_SQL
+from feedline.plans.ingest import run_named_reports
 from feedline.session import build_session
+from feedline.sources.tables import JdbcTable
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -30,6 +40,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    rep = sub.add_parser("report", help="run named SQL reports over a stored table")
+    rep.add_argument("--parquet")
+    rep.add_argument("--jdbc-url")
+    rep.add_argument("--jdbc-table")
+    rep.add_argument("--jdbc-option", action="append", default=[])
+    rep.add_argument("--export-root", required=True)
+    rep.add_argument("--sql", action="append", default=[], help="name=SQL text over view dataset")
+    rep.add_argument("--master")
+    rep.add_argument("--conf", action="append", default=[])
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -39,6 +58,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     conf = dict(item.split("=", 1) for item in args.conf)
+    if args.command == "report":
+        spark = build_session("feedline-report", args.master, conf)
+        if args.parquet:
+            table = spark.read.parquet(args.parquet)
+        else:
+            options = dict(item.split("=", 1) for item in args.jdbc_option)
+            table = JdbcTable(args.jdbc_url, args.jdbc_table, options).read(spark)
+        queries = dict(item.split("=", 1) for item in args.sql) or CONFIGURED_REPORT_SQL
+        run_named_reports(spark, table, args.export_root, queries)
+        return 0
+
     spark = build_session(f"feedline-{args.job}", args.master, conf)
     result = JOBS[args.job](spark, args.data_dir)
     if args.output:

@@ -7,7 +7,7 @@ and returns what it wrote, read back as a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -180,6 +180,28 @@ def run_reports(
     return long_form, exports
 
 
+def run_named_reports(
+    spark: SparkSession,
+    table: DataFrame,
+    export_root: str,
+    queries: Mapping[str, str] = R.CONFIGURED_REPORT_SQL,
+    stamp: str | None = None,
+    show: bool = True,
+) -> dict[str, DataFrame]:
+    """Named SQL reports over ``table`` (as view ``dataset``): print and export each as stamped CSV.
+
+    Each result is materialised once, so what is printed is what is exported.
+    """
+    stamp = stamp or FS.run_stamp()
+    results = {}
+    for name, df in R.run_named_sql(spark, table, queries).items():
+        results[name] = df.checkpoint(eager=True)
+        if show:
+            R.show_report(results[name])
+    FS.export_run(results, export_root, stamp)
+    return results
+
+
 def ingest_and_report(
     spark: SparkSession,
     ingest: Ingest,

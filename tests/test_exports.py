@@ -52,3 +52,17 @@ def test_activity_report_export_format(spark, scratch_dir):
     assert len(body) == 30 and sum(int(b[2]) for b in body) == 53
     assert [int(b[2]) for b in body] == sorted((int(b[2]) for b in body), reverse=True)
     assert "Chimie,Côtes-d'Armor,2" in lines and "Chimie,Rh\\u00f4ne,5" in lines
+
+
+def test_named_reports_print_and_export_the_same_rows(spark, small_dir, scratch_dir):
+    from feedline.plans import ingest as IG
+    from feedline.plans import stored as S
+
+    table = spark.read.parquet(f"{small_dir}/approvals.parquet")
+    results = IG.run_named_reports(spark, table, scratch_dir, stamp="20240102_030405", show=False)
+    assert set(results) == {"request1", "request2"}
+    for name, prefix in [("request1", "result1"), ("request2", "result2")]:
+        exported = spark.read.option("header", True).csv(f"{scratch_dir}/{prefix}20240102_030405.csv")
+        assert exported.count() == results[name].count()
+    want = Counter(tuple(r) for r in S.report_activity_by_department(spark, small_dir).collect())
+    assert Counter(tuple(r) for r in results["request2"].collect()) == want
