@@ -232,15 +232,15 @@ STORED_DUPLICATE_ROWS_SQL = (
 
 
 def approx_distinct_companies_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct company numbers per department (HyperLogLog++, about 0.5% error).
+    """Estimated distinct company numbers per department (HyperLogLog++, about 1% error).
 
     The sketch merges partial states, so a department with a large share of
     the rows is estimated without gathering its rows in one task. Its state
-    is a fixed 2^16 registers per department, whatever the data size.
+    is a fixed 2^14 registers per department, whatever the data size.
     """
     df = _approvals(spark, data_dir).select("departement", "numero_siren")
     return df.groupBy("departement").agg(
-        F.approx_count_distinct("numero_siren", rsd=0.005).cast("double").alias("companies_estimate")
+        F.approx_count_distinct("numero_siren", rsd=0.01).cast("double").alias("companies_estimate")
     )
 
 
