@@ -113,19 +113,40 @@ class JdbcTable:
     write_connections: int | None = None
     column_types: str | None = None  # createTableColumnTypes for a new table
 
+    def bounds_query(self) -> str:
+        """A one-row query for the smallest and largest value of the partition column."""
+        c = self.partition_column
+        return f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {self.table}) bounds"
+
+    def read_options(self, lower: int | None = None, upper: int | None = None, tasks: int = 1) -> dict[str, str]:
+        """Reader options; with a partition column the scan is split into ``tasks`` ranges."""
+        options = {"url": self.url, "dbtable": self.table, "fetchsize": str(self.fetch_size), **self.properties}
+        if self.partition_column and lower is not None and upper is not None:
+            options.update(
+                partitionColumn=self.partition_column,
+                lowerBound=str(lower),
+                upperBound=str(upper),
+                numPartitions=str(self.num_partitions or tasks),
+            )
+        return options
+
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
-        reader = reader.option("fetchsize", str(self.fetch_size))
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        if self.partition_column:
-            reader = (
-                reader.option("partitionColumn", self.partition_column)
-                .option("lowerBound", str(self.lower_bound))
-                .option("upperBound", str(self.upper_bound))
-                .option("numPartitions", str(self.num_partitions))
+        """The table with its database types; split into parallel range scans when possible.
+
+        Without explicit bounds, they come from one pushed-down MIN/MAX query.
+        Filters and column selections on the result are pushed to the database.
+        """
+        lower, upper = self.lower_bound, self.upper_bound
+        if self.partition_column and (lower is None or upper is None):
+            bounds = (
+                spark.read.format("jdbc")
+                .options(**{**self.properties, "url": self.url, "dbtable": self.bounds_query()})
+                .load()
+                .first()
             )
-        return reader.load()
+            lower, upper = bounds["lo"], bounds["hi"]
+        tasks = spark.sparkContext.defaultParallelism
+        return spark.read.format("jdbc").options(**self.read_options(lower, upper, tasks)).load()
 
     def append(self, df: DataFrame, batch_key: str | None = None) -> None:
         """Append rows in batched, parameter-bound inserts; a failure fails the batch.

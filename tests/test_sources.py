@@ -61,3 +61,19 @@ def test_parquet_table_batches_replace_and_loads_add(spark, scratch_dir):
     table.append(rows)
     assert table.read(spark).count() == 6
     assert table.read(spark).filter(F.col("name") == "O'Neil").count() == 3
+
+
+def test_jdbc_read_options_split_on_bounds():
+    from feedline.sources.tables import JdbcTable
+
+    t = JdbcTable("jdbc:example://db/x", "dataset", {"user": "u"}, partition_column="numero_siren")
+    assert t.bounds_query() == "(SELECT MIN(numero_siren) AS lo, MAX(numero_siren) AS hi FROM dataset) bounds"
+    plain = t.read_options()
+    assert plain["dbtable"] == "dataset" and plain["user"] == "u" and "partitionColumn" not in plain
+    split = t.read_options(1, 999, tasks=16)
+    assert (split["partitionColumn"], split["lowerBound"], split["upperBound"], split["numPartitions"]) == (
+        "numero_siren",
+        "1",
+        "999",
+        "16",
+    )
