@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedline import layouts as L
 from feedline.functions import json_codec as J
@@ -19,6 +20,7 @@ from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
+    "code_spelling_variants",
     "company_designation_variants",
     "year_coverage_by_department",
     "scan_stored_approvals",
@@ -290,3 +292,42 @@ FROM (SELECT unnest(string_split(annee_agrement, ',')) AS year, departement
       FROM approvals WHERE pays = 'France') y
 WHERE year <> '' GROUP BY year, departement
 """
+
+
+def spelling_variants(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Raw spellings of coded columns that normalise (trim, lower case) to a shared value.
+
+    One row per (column_name, normalised, value) whose normalised value has
+    more than one raw spelling, with the rows holding that spelling. Rows are
+    first counted per distinct spelling (a partial aggregation), so a value
+    held by most rows costs one row in the shuffle.
+    """
+    out = None
+    for c in columns:
+        counted = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows")).filter(
+            F.col("value").isNotNull()
+        )
+        part = counted.select(F.lit(c).alias("column_name"), F.lower(F.trim("value")).alias("normalised"), "value", "rows")
+        out = part if out is None else out.unionByName(part)
+    per_norm = Window.partitionBy("column_name", "normalised")
+    spelled = out.withColumn("_spellings", F.count(F.lit(1)).over(per_norm))
+    return spelled.filter(F.col("_spellings") > 1).drop("_spellings")
+
+
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants of the scheme and country codes (rows that exact report filters miss)."""
+    return spelling_variants(_approvals(spark, data_dir), ["dispositif", "pays"])
+
+
+CODE_SPELLING_VARIANTS_SQL = """
+WITH v AS (
+  SELECT 'dispositif' AS column_name, lower(trim(dispositif)) AS normalised, dispositif AS value, COUNT(*) AS rows
+  FROM approvals WHERE dispositif IS NOT NULL GROUP BY dispositif
+  UNION ALL
+  SELECT 'pays', lower(trim(pays)), pays, COUNT(*) FROM approvals WHERE pays IS NOT NULL GROUP BY pays
+)
+SELECT column_name, normalised, value, rows FROM v
+WHERE (column_name, normalised) IN (
+  SELECT column_name, normalised FROM v GROUP BY column_name, normalised HAVING COUNT(*) > 1
+)
+"""

@@ -130,3 +130,9 @@ def test_activity_report_after_repair_matches_brute_force(spark, odd_dir):
     want = Counter({(a, None if d != d else d, int(n)) for (a, d), n in counts.items()})
     got = Counter(tuple(r) for r in S.activity_report_after_repair(spark, odd_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
+def test_code_spelling_variants(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(S.code_spelling_variants(spark, data_dir), data_dir, S.CODE_SPELLING_VARIANTS_SQL)
