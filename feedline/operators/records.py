@@ -41,7 +41,9 @@ N_FIELDS = "n_fields"
 REASON = "reason"
 
 
-def decode_payloads(messages: DataFrame, layout: L.RecordLayout, keep: Sequence[str]) -> DataFrame:
+def decode_payloads(
+    messages: DataFrame, layout: L.RecordLayout, keep: Sequence[str], metrics_name: str | None = None
+) -> DataFrame:
     """Columns ``keep``, ``_status`` (ok / null_payload / bad_json) and ``_line`` (decoded text)."""
     value = F.col("value")
     carry = [] if "value" in keep else ["value"]
@@ -56,20 +58,22 @@ def decode_payloads(messages: DataFrame, layout: L.RecordLayout, keep: Sequence[
         line = value.cast("string")
     decoded = staged.select(*keep, status.alias(STATUS), line.alias(LINE))
     return decoded.observe(
-        _metrics_name(f"{layout.name}_decode"),
+        metrics_name or _metrics_name(f"{layout.name}_decode"),
         F.count_if(F.col(STATUS) == J.OK).alias("decoded"),
         F.count_if(F.col(STATUS) == J.NULL_PAYLOAD).alias("null_payloads"),
         F.count_if(F.col(STATUS) == J.BAD_JSON).alias("bad_json"),
     )
 
 
-def split_lines(df: DataFrame, layout: L.RecordLayout, line: str = LINE) -> DataFrame:
+def split_lines(
+    df: DataFrame, layout: L.RecordLayout, line: str = LINE, metrics_name: str | None = None
+) -> DataFrame:
     """Add ``fields`` (split, after quote removal when the layout asks) and ``n_fields``."""
     text = X.strip_quotes(line) if layout.strip_quotes else F.col(line)
     with_fields = df.withColumn(FIELDS, X.split_fields(text, layout.separator))
     split = with_fields.withColumn(N_FIELDS, F.size(FIELDS).cast("int"))
     return split.observe(
-        _metrics_name(f"{layout.name}_split"),
+        metrics_name or _metrics_name(f"{layout.name}_split"),
         F.count_if(F.col(N_FIELDS) >= layout.min_fields).alias("complete"),
         F.count_if(F.col(N_FIELDS) < layout.min_fields).alias("short"),
     )
@@ -109,9 +113,15 @@ def type_fields(
 
 
 def _metrics_name(stage: str) -> str:
+    """A unique metrics name, for parses nobody reads the metrics of by name."""
     return f"{stage}_{uuid.uuid4().hex[:8]}"
 
 
+def _stage_name(metrics_name: str | None, stage: str) -> str | None:
+    """The metrics name of one stage of a named parse (None when the parse is unnamed)."""
+    return f"{metrics_name}_{stage}" if metrics_name else None
+
+
 def observe_outcomes(parsed: DataFrame, name: str) -> DataFrame:
     """Count accepted and rejected records as observed metrics named ``name``.
 
@@ -139,8 +149,9 @@ def parse_messages(
     ``value`` may be listed in ``keep`` to carry the raw payload along (the
     reject table needs it).
     """
-    decoded = decode_payloads(messages, layout, keep)
-    return type_fields(split_lines(decoded, layout), layout, keep, metrics_name)
+    decoded = decode_payloads(messages, layout, keep, _stage_name(metrics_name, "decode"))
+    split = split_lines(decoded, layout, LINE, _stage_name(metrics_name, "split"))
+    return type_fields(split, layout, keep, metrics_name)
 
 
 def parse_lines(
@@ -151,7 +162,8 @@ def parse_lines(
     metrics_name: str | None = None,
 ) -> DataFrame:
     """Text lines (already decoded) to ``keep`` + ``reason`` + ``n_fields`` + typed columns."""
-    return type_fields(split_lines(lines, layout, line), layout, keep, metrics_name)
+    split = split_lines(lines, layout, line, _stage_name(metrics_name, "split"))
+    return type_fields(split, layout, keep, metrics_name)
 
 
 def accepted(parsed: DataFrame, layout: L.RecordLayout, keep: Sequence[str] = ()) -> DataFrame:
