@@ -83,6 +83,15 @@ class Report:
     equals: tuple[tuple[str, str], ...] = ()
     contains: tuple[tuple[str, str], ...] = ()
 
+    def predicate(self) -> Column:
+        """The row filter of the report; NULL comparisons count as false."""
+        cond = F.lit(True)
+        for column, text in self.contains:
+            cond = cond & F.col(column).contains(text)
+        for column, value in self.equals:
+            cond = cond & (F.col(column) == F.lit(value))
+        return cond
+
     def counts(self, table: DataFrame) -> DataFrame:
         df = table
         for column, text in self.contains:
@@ -120,6 +129,36 @@ def as_long_form(name: str, report: DataFrame) -> DataFrame:
     )
 
 
+def counts_in_one_pass(table: DataFrame, reports) -> DataFrame:
+    """Group counts of several two-key reports from one scan, in long form.
+
+    Every row emits one ``(report, group_value, departement)`` entry per
+    report whose filter it passes; one partially aggregated count then
+    serves all reports. Rows passing no filter are dropped before the
+    shuffle. Columns: report, group_value, departement, Nombre_Agrements.
+    """
+    entries = [
+        F.when(
+            r.predicate(),
+            F.struct(
+                F.lit(r.name).alias("report"),
+                F.col(r.keys[0]).alias("group_value"),
+                F.col(r.keys[1]).alias("departement"),
+            ),
+        )
+        for r in reports
+    ]
+    # The OR of the filters reaches the scan (Catalyst factors out the shared
+    # country equality and pushes it down).
+    any_report = None
+    for r in reports:
+        any_report = r.predicate() if any_report is None else any_report | r.predicate()
+    kept = table.filter(any_report)
+    tagged = kept.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    flat = tagged.select("e.report", "e.group_value", "e.departement")
+    return group_count(flat, ["report", "group_value", "departement"])
+
+
 def rank_in_order(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based position in a total order without moving all rows into one task.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedline import layouts as L
 from feedline.operators import reports as R
@@ -161,23 +162,24 @@ def run_reports(
 ) -> tuple[DataFrame, list[FS.Export]]:
     """Run the configured reports, print them and export each as stamped CSV.
 
-    Each report is materialised once (a reliable checkpoint), so the printed
-    and exported rows come from the same snapshot even if the table keeps
-    changing. Returns all groups in long form and the exports written.
+    All reports are counted in one pass over the table and materialised once
+    (a reliable checkpoint), so the printed and exported rows come from the
+    same snapshot even if the table keeps changing. Returns all groups in
+    long form and the exports written.
     """
     stamp = stamp or FS.run_stamp()
+    # One scan and one shuffle for all reports, materialised once.
+    snapshot = R.counts_in_one_pass(table, reports).checkpoint(eager=True)
     ordered = {}
     for report in reports:
-        snapshot = report.counts(table).checkpoint(eager=True)
-        ordered[report.name] = R.order_by_count(snapshot, report.keys)
+        one = snapshot.filter(F.col("report") == report.name).select(
+            F.col("group_value").alias(report.keys[0]), F.col("departement").alias(report.keys[1]), R.COUNT_ALIAS
+        )
+        ordered[report.name] = R.order_by_count(one, report.keys)
         if show:
             R.show_report(ordered[report.name])
     exports = FS.export_run(ordered, export_root, stamp)
-    long_form = None
-    for name, df in ordered.items():
-        part = R.as_long_form(name, df)
-        long_form = part if long_form is None else long_form.unionByName(part)
-    return long_form, exports
+    return snapshot, exports
 
 
 def run_named_reports(
