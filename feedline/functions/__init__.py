@@ -6,7 +6,10 @@ from feedline.functions.json_codec import (
     encode_json_string,
     has_literal_escape,
     is_json_string_literal,
+    parse_json_string,
     repair_literal_escapes,
+    status_of,
+    text_of,
 )
 from feedline.functions.text import (
     drop_trailing,
@@ -27,7 +30,10 @@ __all__ = [
     "int_or_zero",
     "int_strict",
     "is_json_string_literal",
+    "parse_json_string",
     "repair_literal_escapes",
+    "status_of",
+    "text_of",
     "split_fields",
     "strip_quotes",
 ]
