@@ -252,7 +252,8 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "export_csv")
     report = R.activity_by_department().run(spark.read.parquet(table_path(data_dir, "approvals")))
     path = f"{run}/request2.csv"
-    FS.export_csv(report, path)
+    # The folder belongs to this run, so replacing its content touches nothing else.
+    FS.export_csv(report, path, replace=True)
     schema = "activite string, departement string, Nombre_Agrements bigint"
     return spark.read.schema(schema).option("header", True).csv(path)
 

@@ -67,9 +67,16 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write comma-separated parts with a header, replacing whatever the folder held."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write comma-separated parts with a header.
+
+    Leading and trailing white space of values is removed and values with
+    commas or quotes are quoted (the CSV writer's defaults). An existing
+    folder is an error unless ``replace`` is set, which replaces its
+    content; set it only for an export folder the caller owns.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).option("header", True).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

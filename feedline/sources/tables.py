@@ -9,8 +9,8 @@ kinds share one small interface:
   apostrophes is stored intact.
 * ``ParquetTable`` -- a folder of Parquet files, optionally on top of
   earlier snapshots (read-only paths holding rows stored before). Appends
-  go to per-batch partitions written with dynamic overwrite, so replaying a
-  batch replaces its own rows instead of adding copies.
+  go to per-batch partitions; a replayed batch that is already stored is
+  skipped, so it adds no copies, and nothing stored is ever removed.
 
 ``read_table`` opens one of the named input tables of a data folder.
 """
@@ -66,6 +66,14 @@ class ParquetTable:
             return spark.createDataFrame([], self.schema)
         return appended.select(*[f.name for f in self.schema.fields])
 
+    def read_batches(self, spark: SparkSession) -> DataFrame:
+        """The appended rows with their batch key column (``ingest_batch``)."""
+        appended = self._read_appended(spark)
+        if appended is None:
+            full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
+            return spark.createDataFrame([], full)
+        return appended
+
     def _read_appended(self, spark: SparkSession) -> DataFrame | None:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
         try:
@@ -75,20 +83,30 @@ class ParquetTable:
                 return None
             raise
 
+    def has_batch(self, spark: SparkSession, batch_key: str) -> bool:
+        """True when rows of ``batch_key`` are already stored (a partition-pruned look-up)."""
+        appended = self._read_appended(spark)
+        if appended is None:
+            return False
+        return bool(appended.filter(F.col(BATCH_COLUMN) == batch_key).select(BATCH_COLUMN).take(1))
+
     def append(self, df: DataFrame, batch_key: str | None = None) -> None:
-        """Append rows as one batch partition.
+        """Append rows as one batch partition; nothing stored is ever removed.
 
-        With a ``batch_key`` (say a stream name and micro-batch id), writing
-        the same batch again replaces that partition, so a replayed batch
-        leaves no copies. Without one, the rows get a partition of their own.
+        A write commits as one job, so a batch either is stored whole or not
+        at all. With a ``batch_key`` (say a stream name and micro-batch id), a
+        batch already stored by an earlier attempt is not written again, so a
+        replayed batch leaves no copies. Without one, the rows get a partition
+        of their own.
         """
+        if batch_key is not None and self.has_batch(df.sparkSession, batch_key):
+            return
         names = [f.name for f in self.schema.fields]
         key = batch_key or f"load-{uuid.uuid4().hex}"
         (
             df.select(*names)
             .withColumn(BATCH_COLUMN, F.lit(key))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy(BATCH_COLUMN)
             .parquet(self.path)
         )

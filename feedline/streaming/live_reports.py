@@ -3,7 +3,7 @@
 A live report is a streaming aggregation over the parsed messages. Its
 state lives in Spark's checkpointed state store, so it survives restarts
 and executor loss. After every micro-batch the complete result (one row per
-group, so bounded by the number of groups, not by the data) is written as a
+group, so bounded by the number of groups, not by the data) is appended as a
 new epoch partition of a Parquet folder; ``latest`` reads the newest one.
 
 The hourly counts keep no watermark on purpose: a late message still counts
@@ -14,21 +14,20 @@ hour of producer time.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedline import layouts as L
 from feedline.operators import records as P
 from feedline.operators import reports as R
 from feedline.operators.partitioning import spread_stream
+from feedline.sources.tables import BATCH_COLUMN, ParquetTable
 from feedline.sources.topic import StartingOffsets
 
-EPOCH_COLUMN = "report_epoch"
-
-
 def accepted_report(report: R.Report) -> Callable[[DataFrame], DataFrame]:
     """Counts of a configured report over the accepted records of the stream."""
 
@@ -68,23 +67,24 @@ class LiveReport:
     checkpoint: str
     spread_to: int | None = None  # round-robin micro-batches over this many tasks before parsing
 
+    _schema: T.StructType | None = field(default=None, init=False, repr=False)
+
     def _write(self, batch: DataFrame, epoch: int) -> None:
-        (
-            batch.withColumn(EPOCH_COLUMN, F.lit(epoch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH_COLUMN)
-            .parquet(self.output)
-        )
+        # A replayed epoch holds the same complete result; one stored copy is kept.
+        self._snapshots().append(batch, f"{epoch:020d}")
+
+    def _snapshots(self) -> ParquetTable:
+        return ParquetTable(self.output, self._schema)
 
     def start(
         self, spark: SparkSession, trigger: str = "10 seconds", starting_offsets: StartingOffsets = "earliest"
     ) -> StreamingQuery:
         stream = spread_stream(self.topic.read_stream(spark, starting_offsets), self.spread_to)
         parsed = P.parse_messages(stream, L.APPROVALS, ("timestamp",), "live_report_records")
+        result = self.build(parsed)
+        self._schema = result.schema
         writer = (
-            self.build(parsed)
-            .writeStream.outputMode("complete")
+            result.writeStream.outputMode("complete")
             .foreachBatch(self._write)
             .option("checkpointLocation", self.checkpoint)
         )
@@ -102,6 +102,7 @@ class LiveReport:
         return self.latest(spark)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        snapshots = spark.read.parquet(self.output)
-        newest = snapshots.agg(F.max(EPOCH_COLUMN)).first()[0]
-        return snapshots.filter(F.col(EPOCH_COLUMN) == newest).drop(EPOCH_COLUMN)
+        """The newest complete result written (epoch keys are zero-padded, so they sort)."""
+        snapshots = self._snapshots().read_batches(spark)
+        newest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+        return snapshots.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)

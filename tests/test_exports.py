@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 from collections import Counter
 
+import pytest
+
 from feedline.sources import files as FS
 
 SCHEMA = "activite string, departement string, Nombre_Agrements bigint"
@@ -15,7 +17,9 @@ def test_export_csv_replaces_folder(spark, scratch_dir):
     first = spark.createDataFrame([("Chimie", "A", 3), ("Chimie", "B", 1)], SCHEMA)
     second = spark.createDataFrame([("Chimie", " C ", 2), ("Chimie", "", 1), ("x,y", 'q"z', 1)], SCHEMA)
     FS.export_csv(first, path)
-    FS.export_csv(second, path)
+    with pytest.raises(Exception):
+        FS.export_csv(second, path)
+    FS.export_csv(second, path, replace=True)
     schema = spark.createDataFrame([], SCHEMA).schema
     back = Counter(tuple(r) for r in FS.read_csv_export(spark, path, schema).collect())
     assert back == Counter([("Chimie", "C", 2), ("Chimie", None, 1), ("x,y", 'q"z', 1)])

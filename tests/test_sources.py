@@ -51,7 +51,7 @@ def test_kafka_offsets_json():
     assert KafkaTopic._offsets_json("t", {1: 5, 0: -2}) == '{"t": {"0": -2, "1": 5}}'
 
 
-def test_parquet_table_batches_replace_and_loads_add(spark, scratch_dir):
+def test_parquet_table_stores_each_batch_once_and_loads_add(spark, scratch_dir):
     table = ParquetTable(f"{scratch_dir}/guests", L.GUEST_SCHEMA)
     rows = spark.createDataFrame([(1, "Ada"), (2, "O'Neil")], L.GUEST_SCHEMA)
     table.append(rows, "stream-0")
