@@ -84,11 +84,19 @@ class ParquetTable:
             raise
 
     def has_batch(self, spark: SparkSession, batch_key: str) -> bool:
-        """True when rows of ``batch_key`` are already stored (a partition-pruned look-up)."""
-        appended = self._read_appended(spark)
-        if appended is None:
-            return False
-        return bool(appended.filter(F.col(BATCH_COLUMN) == batch_key).select(BATCH_COLUMN).take(1))
+        """True when rows of ``batch_key`` are already stored.
+
+        Only the batch's own partition folder is listed, so the look-up costs
+        the same however many batches the table holds. Batch keys must be
+        plain path-safe text (letters, digits, ``-``, ``_``).
+        """
+        try:
+            stored = spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={batch_key}")
+            return bool(stored.take(1))
+        except Exception as exc:  # no such partition yet
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return False
+            raise
 
     def append(self, df: DataFrame, batch_key: str | None = None) -> None:
         """Append rows as one batch partition; nothing stored is ever removed.
