@@ -58,8 +58,17 @@ def guest_topic(data_dir: str) -> FileTopic:
     return FileTopic(path=table_path(data_dir, "guest_messages"), name="guests.raw")
 
 
-def approval_ingest(run: str, topic, snapshots: Sequence[str] = (), spread_to: int | None = None) -> Ingest:
-    """Ingest of approval messages into ``run``: stored table, reject table, checkpoint."""
+def approval_ingest(
+    run: str,
+    topic,
+    snapshots: Sequence[str] = (),
+    spread_to: int | None = None,
+    with_outcomes: bool = False,
+) -> Ingest:
+    """Ingest of approval messages into ``run``: stored table, reject table, checkpoint.
+
+    ``with_outcomes`` also records per-batch outcomes (one small extra job per batch).
+    """
     return Ingest(
         topic=topic,
         layout=L.APPROVALS,
@@ -68,7 +77,7 @@ def approval_ingest(run: str, topic, snapshots: Sequence[str] = (), spread_to: i
         checkpoint=f"{run}/checkpoints/approvals",
         name="approvals",
         spread_to=spread_to,
-        outcomes=outcome_table(f"{run}/approval_batches"),
+        outcomes=outcome_table(f"{run}/approval_batches") if with_outcomes else None,
     )
 
 
@@ -109,7 +118,8 @@ def ingest_approval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval messages the ingest rejects, with position, raw payload and reason."""
-    ing = approval_ingest(new_run_dir(spark, "approval_reject_table"), approval_topic(data_dir), spread_to=_cores(spark))
+    run = new_run_dir(spark, "approval_reject_table")
+    ing = approval_ingest(run, approval_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
@@ -124,7 +134,8 @@ def approvals_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
 
 def ingest_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest batch and topic partition: offset range, accepted and rejected messages."""
-    ing = approval_ingest(new_run_dir(spark, "ingest_batch_outcomes"), approval_topic(data_dir), spread_to=_cores(spark))
+    run = new_run_dir(spark, "ingest_batch_outcomes")
+    ing = approval_ingest(run, approval_topic(data_dir), spread_to=_cores(spark), with_outcomes=True)
     ing.run(spark, AVAILABLE_NOW)
     return ing.outcomes.read(spark)
 
@@ -139,7 +150,8 @@ def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest messages the guest ingest rejects, with position, raw payload and reason."""
-    ing = guest_ingest(new_run_dir(spark, "guest_reject_table"), guest_topic(data_dir), spread_to=_cores(spark))
+    run = new_run_dir(spark, "guest_reject_table")
+    ing = guest_ingest(run, guest_topic(data_dir), spread_to=_cores(spark))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
