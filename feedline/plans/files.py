@@ -89,7 +89,7 @@ def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str |
     executor re-parses its splits of the immutable input. With a
     ``batch_key``, loading the same files again replaces the earlier load.
     """
-    parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"]).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         table.append(P.accepted(parsed, L.APPROVALS), batch_key)
         rejects.append(P.rejected(parsed, [*LINE_POSITION, "line"]), batch_key)
