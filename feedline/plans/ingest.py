@@ -260,7 +260,7 @@ def file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request2 written as CSV with a header (replacing the folder), then read back."""
+    """Report request2 written as CSV with a header into a folder of this run, then read back."""
     run = new_run_dir(spark, "export_csv")
     report = R.activity_by_department().run(spark.read.parquet(table_path(data_dir, "approvals")))
     path = f"{run}/request2.csv"
@@ -285,12 +285,12 @@ def _live(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
 
 
 def streaming_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request2 kept up to date over the accepted records of the stream."""
+    """Report request2 (Chimie, France, per department) kept up to date while the topic streams in."""
     return _live(spark, data_dir, "streaming_activity_report", LR.accepted_report(R.activity_by_department()))
 
 
 def streaming_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request1 kept up to date over the accepted records of the stream."""
+    """Report request1 (year text with 2015, France, per department) kept up to date while streaming."""
     return _live(spark, data_dir, "streaming_year_report", LR.accepted_report(R.year_by_department()))
 
 

@@ -108,7 +108,7 @@ PREVIEW_ROWS_SQL = f"SELECT * FROM ({ORDER_BY_COUNT_SQL}) r WHERE rank <= 30000"
 
 
 def report_year_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request1 over the stored table."""
+    """Report request1: approvals in France whose year text contains 2015, per year text and department."""
     return R.year_by_department().run(_approvals(spark, data_dir))
 
 
@@ -119,7 +119,7 @@ REPORT_YEAR_BY_DEPARTMENT_SQL = (
 
 
 def report_activity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request2 over the stored table."""
+    """Report request2: Chimie approvals in France per activity and department, largest first."""
     return R.activity_by_department().run(_approvals(spark, data_dir))
 
 
@@ -130,7 +130,7 @@ REPORT_ACTIVITY_BY_DEPARTMENT_SQL = (
 
 
 def year_report_any_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request1 without the country filter."""
+    """Report request1 without the country filter: year text containing 2015, per year text and department."""
     return R.year_by_department(country=None).run(_approvals(spark, data_dir))
 
 
@@ -141,7 +141,7 @@ YEAR_REPORT_ANY_COUNTRY_SQL = (
 
 
 def activity_report_all_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request2 for every activity at once: edges activity -> department for a graph viewer."""
+    """Approvals in France per activity and department, all activities: edges for a graph viewer."""
     return R.activity_by_department(activity=None).run(_approvals(spark, data_dir))
 
 
@@ -211,7 +211,7 @@ def repair_escaped_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_report_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report request2 after repair, so escaped and plain department spellings count together.
+    """Report request2 after escape repair, so escaped and plain department spellings count together.
 
     Only the three report columns are repaired, after the country and
     activity filters have been applied to repaired values.
