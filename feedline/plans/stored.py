@@ -304,10 +304,10 @@ def spelling_variants(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     out = None
     for c in columns:
-        counted = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows")).filter(
-            F.col("value").isNotNull()
-        )
-        part = counted.select(F.lit(c).alias("column_name"), F.lower(F.trim("value")).alias("normalised"), "value", "rows")
+        values = df.select(F.col(c).alias("value")).filter(F.col("value").isNotNull())
+        counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        normalised = F.lower(F.trim("value")).alias("normalised")
+        part = counted.select(F.lit(c).alias("column_name"), normalised, "value", "rows")
         out = part if out is None else out.unionByName(part)
     per_norm = Window.partitionBy("column_name", "normalised")
     spelled = out.withColumn("_spellings", F.count(F.lit(1)).over(per_norm))
