@@ -8,7 +8,7 @@ DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,6 +20,7 @@ from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
+    "department_spelling_merges",
     "code_spelling_variants",
     "company_designation_variants",
     "year_coverage_by_department",
@@ -294,19 +295,24 @@ WHERE year <> '' GROUP BY year, departement
 """
 
 
-def spelling_variants(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Raw spellings of coded columns that normalise (trim, lower case) to a shared value.
+def _trim_lower(c: Column) -> Column:
+    return F.lower(F.trim(c))
+
+
+def spelling_variants(df: DataFrame, columns: list[str], normalise=_trim_lower) -> DataFrame:
+    """Raw spellings of columns that normalise (by default trim and lower case) to a shared value.
 
     One row per (column_name, normalised, value) whose normalised value has
     more than one raw spelling, with the rows holding that spelling. Rows are
     first counted per distinct spelling (a partial aggregation), so a value
-    held by most rows costs one row in the shuffle.
+    held by most rows costs one row in the shuffle, and ``normalise`` runs
+    once per distinct spelling.
     """
     out = None
     for c in columns:
         values = df.select(F.col(c).alias("value")).filter(F.col("value").isNotNull())
         counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-        normalised = F.lower(F.trim("value")).alias("normalised")
+        normalised = normalise(F.col("value")).alias("normalised")
         part = counted.select(F.lit(c).alias("column_name"), normalised, "value", "rows")
         out = part if out is None else out.unionByName(part)
     per_norm = Window.partitionBy("column_name", "normalised")
@@ -319,6 +325,11 @@ def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(_approvals(spark, data_dir), ["dispositif", "pays"])
 
 
+def department_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department spellings that become one department once literal escapes are repaired."""
+    return spelling_variants(_approvals(spark, data_dir), ["departement"], J.repair_literal_escapes)
+
+
 CODE_SPELLING_VARIANTS_SQL = """
 WITH v AS (
   SELECT 'dispositif' AS column_name, lower(trim(dispositif)) AS normalised, dispositif AS value, COUNT(*) AS rows

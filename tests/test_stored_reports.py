@@ -136,3 +136,16 @@ def test_activity_report_after_repair_matches_brute_force(spark, odd_dir):
 def test_code_spelling_variants(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(S.code_spelling_variants(spark, data_dir), data_dir, S.CODE_SPELLING_VARIANTS_SQL)
+
+
+def test_department_spelling_merges_match_brute_force(spark, odd_dir):
+    import pandas as pd
+    from test_codec import _python_repair
+
+    df = pd.read_parquet(f"{odd_dir}/approvals.parquet", columns=["departement"]).dropna()
+    counts = df.groupby("departement").size().reset_index(name="rows")
+    counts["norm"] = counts.departement.map(_python_repair)
+    multi = counts.groupby("norm").departement.transform("count") > 1
+    want = Counter(("departement", r.norm, r.departement, int(r.rows)) for r in counts[multi].itertuples())
+    got = Counter(tuple(r) for r in S.department_spelling_merges(spark, odd_dir).collect())
+    assert got == want and len(want) > 0
