@@ -74,6 +74,34 @@ class ParquetTable:
             return spark.createDataFrame([], full)
         return appended
 
+    def compact(self, spark: SparkSession, new_path: str, rows_per_file: int = 1_000_000) -> "ParquetTable":
+        """Rewrite the appended batches into ``new_path`` with fewer, larger files.
+
+        Each micro-batch leaves one small file per task; here every batch is
+        rewritten as about ``rows / rows_per_file`` files. A large batch is
+        split by a hash of its rows, so no batch, however big, lands in one
+        task. The batch column is kept, so replayed batches are still
+        recognised. Nothing is removed: the returned table reads the new
+        folder, and retiring the old one is left to its owner. Run it while
+        no stream writes to the table.
+        """
+        names = [f.name for f in self.schema.fields]
+        batches = self.read_batches(spark)
+        files = batches.groupBy(BATCH_COLUMN).agg(
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")
+        )
+        sized = batches.join(files, BATCH_COLUMN)
+        part = F.pmod(F.xxhash64(*[F.col(c) for c in names]), F.col("_files")).alias("_file")
+        (
+            sized.select(*names, BATCH_COLUMN, part)
+            .repartition(BATCH_COLUMN, "_file")
+            .drop("_file")
+            .write.mode("errorifexists")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(new_path)
+        )
+        return ParquetTable(new_path, self.schema, tuple(self.snapshots))
+
     def _read_appended(self, spark: SparkSession) -> DataFrame | None:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
         try:

@@ -77,3 +77,21 @@ def test_jdbc_read_options_split_on_bounds():
         "999",
         "16",
     )
+
+
+def test_compaction_keeps_rows_and_batches_with_fewer_files(spark, scratch_dir):
+    import glob
+
+    from oracle import as_multiset
+
+    table = ParquetTable(f"{scratch_dir}/guests", L.GUEST_SCHEMA)
+    for b in range(3):
+        rows = spark.createDataFrame([(i, f"n{i % 7}") for i in range(b * 100, b * 100 + 100)], L.GUEST_SCHEMA)
+        table.append(rows.repartition(8), f"stream-{b}")
+    table.append(spark.createDataFrame([(None, None)], L.GUEST_SCHEMA), "stream-3")
+    before = glob.glob(f"{scratch_dir}/guests/*/*.parquet")
+    compacted = table.compact(spark, f"{scratch_dir}/guests-compacted", rows_per_file=60)
+    after = glob.glob(f"{scratch_dir}/guests-compacted/*/*.parquet")
+    assert as_multiset(compacted.read(spark).collect()) == as_multiset(table.read(spark).collect())
+    assert len(after) < len(before)
+    assert all(compacted.has_batch(spark, f"stream-{b}") for b in range(4))
