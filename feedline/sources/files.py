@@ -42,10 +42,12 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end at ``\\n``; a carriage return before it stays in the line (see
     ``data_lines``). A byte-order mark at the very start of a file is dropped
-    by the line reader, so a header line comes back without it. Line numbers are exact and need no sort: a file split
-    keeps its lines in order, so a line's number is its place within its split
-    plus the lines of the file's earlier splits, taken from a small summary
-    with one row per split.
+    by the line reader, so a header line comes back without it.
+
+    Line numbers are exact and need no sort: a file split keeps its lines in
+    order, so a line's number is its place within its split plus the lines of
+    the file's earlier splits, taken from a small summary with one row per
+    split.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     tagged = raw.select(
