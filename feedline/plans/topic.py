@@ -21,6 +21,7 @@ from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
+    "late_message_lag_histogram",
     "guest_id_name_conflicts",
     "message_key_mismatch_audit",
     "decode_payload_json",
@@ -382,3 +383,35 @@ GUEST_ID_NAME_CONFLICTS_SQL = (
 SELECT id, COUNT(DISTINCT name) AS names, COUNT(*) AS rows FROM allg GROUP BY id HAVING COUNT(DISTINCT name) > 1
 """
 )
+
+
+# Lateness classes of late_message_lag_histogram, as upper bounds in seconds.
+LAG_CLASSES = (("under_1_minute", 60), ("under_1_hour", 3600), ("under_1_day", 86400))
+
+
+def late_message_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late approval messages per topic partition and lateness class, to size a watermark.
+
+    Classes: under a minute, under an hour, under a day, a day or more behind
+    the latest earlier producer time of the partition (see late_message_audit).
+    """
+    late = A.late_messages(_approval_messages(spark, data_dir))
+    lag = F.lit("a_day_or_more")
+    for name, bound in reversed(LAG_CLASSES):
+        lag = F.when(F.col("behind_seconds") < bound, F.lit(name)).otherwise(lag)
+    return late.groupBy("topic", "partition", lag.alias("lag_class")).agg(
+        F.count(F.lit(1)).alias("messages"), F.max("behind_seconds").alias("max_behind_seconds")
+    )
+
+
+LATE_MESSAGE_LAG_HISTOGRAM_SQL = (
+    "WITH late AS ("
+    + LATE_MESSAGE_AUDIT_SQL
+    + """)
+SELECT topic, "partition",
+       CASE WHEN behind_seconds < 60 THEN 'under_1_minute' WHEN behind_seconds < 3600 THEN 'under_1_hour'
+            WHEN behind_seconds < 86400 THEN 'under_1_day' ELSE 'a_day_or_more' END AS lag_class,
+       COUNT(*) AS messages, MAX(behind_seconds) AS max_behind_seconds
+FROM late GROUP BY 1, 2, 3
+"""
+)

@@ -55,3 +55,9 @@ def test_key_mismatch_audit(spark, request, folder):
 def test_guest_id_name_conflicts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(T.guest_id_name_conflicts(spark, data_dir), data_dir, T.GUEST_ID_NAME_CONFLICTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
+def test_late_message_lag_histogram(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(T.late_message_lag_histogram(spark, data_dir), data_dir, T.LATE_MESSAGE_LAG_HISTOGRAM_SQL)
