@@ -1,0 +1 @@
+"""Where data comes from and goes to: topics, stored tables, export files and CSV exports."""

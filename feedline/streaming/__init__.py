@@ -1,0 +1 @@
+"""Structured Streaming jobs: checkpointed topic ingest and live reports."""
