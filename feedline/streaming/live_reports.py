@@ -5,6 +5,8 @@ state lives in Spark's checkpointed state store, so it survives restarts
 and executor loss. After every micro-batch the complete result (one row per
 group, so bounded by the number of groups, not by the data) is appended as a
 new epoch partition of a Parquet folder; ``latest`` reads the newest one.
+Earlier epochs stay as a small history (one row per group each); nothing is
+removed.
 
 The hourly counts keep no watermark on purpose: a late message still counts
 in its own hour, however late it arrives, and the state holds one row per
@@ -28,6 +30,7 @@ from feedline.operators.partitioning import spread_stream
 from feedline.sources.tables import BATCH_COLUMN, ParquetTable
 from feedline.sources.topic import StartingOffsets
 
+
 def accepted_report(report: R.Report) -> Callable[[DataFrame], DataFrame]:
     """Counts of a configured report over the accepted records of the stream."""
 
@@ -88,9 +91,10 @@ class LiveReport:
             .foreachBatch(self._write)
             .option("checkpointLocation", self.checkpoint)
         )
-        writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(
-            processingTime=trigger
-        )
+        if trigger == "available_now":
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=trigger)
         return writer.start()
 
     def drain(self, spark: SparkSession) -> DataFrame:
