@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.showConsoleProgress": "false",
+    # No web server unless asked for: batch jobs report through logs and event logs.
+    "spark.ui.enabled": "false",
 }
 
 
