@@ -100,3 +100,22 @@ def test_document_texts_round_trip(spark, request, folder):
     assert back.filter(~F.col("back").eqNullSafe(F.col("text"))).count() == 0
     for r in back.limit(50).collect():
         assert bytes(r.v).decode() == json.dumps(r.text).replace("\\u007f", "\x7f")
+
+
+def test_header_detection(spark):
+    from feedline.operators import topic_audits as A
+
+    # Made-up payloads: header lines in several spellings, and near misses.
+    payloads = {
+        0: json.dumps("\ufeffdispositif;type_structure;annee_agrement"),
+        1: json.dumps("DISPOSITIF;TYPE_STRUCTURE"),
+        2: json.dumps('"dispositif";"type_structure"'),
+        3: json.dumps("dispositifs;type_structure"),
+        4: json.dumps("CIR;dispositif"),
+        5: "dispositif;type_structure",
+        6: json.dumps("Dispositif"),
+    }
+    rows = [("approvals.raw", 0, k, None, None, v.encode()) for k, v in payloads.items()]
+    df = spark.createDataFrame(rows, L.TOPIC_SCHEMA)
+    found = sorted(r.offset for r in A.header_messages(df).collect())
+    assert found == [0, 1, 2, 6]
