@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.near_duplicates import Likeness, near_duplicate_groups
 from feedline.llm.piece_codec import decode_ids, encode_texts
+from feedline.llm.quality_network import learn_quality, score_quality
+from feedline.llm.quality_rules import fails, judge
+from feedline.llm.secret_scan import ALWAYS, find_secrets
 from feedline.llm.token_packing import pack_documents
 
 
@@ -45,3 +48,61 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), like=Likeness(3, 85))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether weighed rules keep it."""
+    judged = judge(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    measures = F.col("measures")
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id",
+        *[measures[c].alias(c) for c in columns],
+        fails(measures).alias("base_failed"),
+        (~fails(measures) & (F.col("good_chance") >= 0.5)).alias("kept"),
+        "good_chance",
+    )
+
+
+#: A document counts as good from this score on.
+GOOD_SCORE = 0.3
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their id, of which no label is learnt."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by a network that learnt from the labels of those not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out())
+    scored = score_quality(documents, learn_quality(documents, labels))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, with those that few sources have told from copied examples."""
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    spans = F.col("secrets")
+    always = F.filter(spans, lambda s: s["kind"].isin(*ALWAYS))
+    return found.select(
+        "doc_id",
+        *[_count_of(spans, kind).alias(f"n_{kind}") for kind in ALWAYS],
+        F.sha2(_listed(always), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+        F.size(F.filter(spans, lambda s: ~s["copied"])).cast("long").alias("n_live"),
+    )
