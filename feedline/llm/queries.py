@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.license_scan import find_licenses
 from feedline.llm.near_duplicates import Likeness, near_duplicate_groups
 from feedline.llm.piece_codec import decode_ids, encode_texts
 from feedline.llm.quality_network import learn_quality, score_quality
@@ -106,3 +107,20 @@ def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         _listed(spans).alias("spans"),
         F.size(F.filter(spans, lambda s: ~s["copied"])).cast("long").alias("n_live"),
     )
+
+
+def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, and where the three best-known phrases stand."""
+    found = find_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    matches = F.col("license_matches")
+    phrases = F.filter(matches, lambda m: m["exact"] & m["label"].isin("mit", "apache-2", "cc-by-nc"))
+    return found.select("doc_id", F.col("license_words").alias("n_words"), matches.alias("m"), phrases.alias("p")).select(
+        "doc_id",
+        "n_words",
+        F.size("p").cast("long").alias("n_base"),
+        F.array_min("p.start").cast("long").alias("first_word"),
+        F.array_max("p.start").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("p.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("m.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("m.score"), F.lit(0.0)).alias("score"),
+    )
