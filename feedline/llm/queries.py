@@ -18,6 +18,9 @@ from feedline.llm.quality_network import learn_quality, score_quality
 from feedline.llm.quality_rules import fails, judge
 from feedline.llm.secret_scan import ALWAYS, find_secrets
 from feedline.llm.token_packing import pack_documents
+from feedline.llm.vector_duplicates import vector_groups
+from feedline.llm.web_archive import header_field, read_archive, write_archive
+from feedline.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,3 +127,27 @@ def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct("m.label")), ",").alias("labels"),
         F.coalesce(F.array_max("m.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back from it."""
+    path = f"{new_run_dir(spark, 'web-archive')}/archive"
+    pages = _table(spark, data_dir, "pages")
+    write_archive(pages, path)
+    id_type = pages.schema["page_id"].dataType
+
+    def page(field: str) -> Column:
+        return F.nullif(F.regexp_extract(header_field(field), "<urn:page:(.*)>", 1), F.lit("")).cast(id_type)
+
+    return read_archive(spark, path).select(
+        page("WARC-Record-ID").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        header_field("WARC-Type").alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly alike."""
+    return vector_groups(_table(spark, data_dir, "embeddings"), cosine=0.93)
