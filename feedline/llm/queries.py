@@ -7,7 +7,10 @@ from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from feedline.llm.piece_codec import decode_ids, encode_texts
 from feedline.llm.quality_network import learn_quality, score_quality
 from feedline.llm.quality_rules import fails, judge
 from feedline.llm.secret_scan import ALWAYS, find_secrets
+from feedline.llm.token_counts import EDITS, apply_edits, count_tokens
 from feedline.llm.token_packing import pack_documents
 from feedline.llm.vector_duplicates import vector_groups
 from feedline.llm.web_archive import header_field, read_archive, write_archive
@@ -151,3 +155,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label that are nearly alike."""
     return vector_groups(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+#: Mail addresses and telephone numbers.
+_CONTACTS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\(?\d[\d ().-]{7,}\d")
+
+
+def _masked_contacts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in texts:
+        yield batch.map(
+            lambda text: [
+                {"start": m.start(), "end": m.end(), "text": "[contact]"} for m in _CONTACTS.finditer(text or "")
+            ],
+            na_action=None,
+        )
+
+
+def token_counts_without_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and what is left once mail addresses and telephone numbers are masked."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(texts, ranks).withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("long"))
+    masks = F.pandas_udf(_masked_contacts, EDITS)(F.col("text"))
+    edited = apply_edits(counted.withColumn("edits", masks), ranks)
+    return edited.select(
+        "doc_id",
+        "n_tokens",
+        F.size("edits").cast("long").alias("n_masked"),
+        F.col("token_tree.tokens")[1].cast("long").alias("n_tokens_masked"),
+        F.length("text").cast("long").alias("n_characters_masked"),
+        F.col("encoded_characters").cast("long").alias("n_characters_encoded"),
+    )
