@@ -11,12 +11,11 @@ The steps, for documents with the same set taken as one:
 1. Registers are banded; documents that share a band meet in a bucket.
 2. Each document is compared with one hub of each of its buckets, so a group of
    near copies costs as many comparisons as it has members.
-3. Where a bucket still holds several components, its members outside the
-   largest one are compared with all others there, so no link between components
-   is lost to the choice of hubs.
-
-Comparing means: drop pairs whose registers make the threshold very unlikely,
-then confirm the rest on the full sets of shingles.
+   Pairs whose registers make the threshold very unlikely are dropped, the rest
+   confirmed on the full sets of shingles.
+3. Where the documents around a hub still form several components, those outside
+   the largest one are compared with all others there, so no link is lost to the
+   choice of hubs. This happens within tasks, which return links, not pairs.
 """
 
 from __future__ import annotations
@@ -39,6 +38,8 @@ REGISTERS, BASE, RATE = 128, 1.001, 20.0
 BANDS, BAND_ROWS = 24, 4
 #: Pairs are dropped if the threshold is this much less likely (in log) than the best estimate.
 UNLIKELY = 14.0
+#: Documents around a hub that a task compares at most with as many others.
+SLICE = 2048
 _CACHED_WORDS = 400_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -119,22 +120,16 @@ def log_likelihoods(
     return above * np.log(up) + below * np.log(down) + (left.shape[1] - above - below) * np.log(same)
 
 
-def _parity(registers: np.ndarray) -> list[int]:
-    """The lowest bit of every register, as signed 64-bit numbers."""
-    return np.packbits((registers & 1).astype(bool)).view(np.int64).tolist()
-
-
 def _sketched(texts: pd.DataFrame, words: int) -> pd.DataFrame:
     rows = []
     for text in texts["text"]:
         found = shingle_set(text, words)
         if len(found):
-            registers = sketch(found)
             node = xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63
-            rows.append((node, len(found), registers.tobytes(), _parity(registers)))
+            rows.append((node, len(found), sketch(found).tobytes()))
         else:
-            rows.append((None, 0, None, None))
-    out = pd.DataFrame(rows, columns=["node", "n_shingles", "registers", "parity"], dtype=object)
+            rows.append((None, 0, None))
+    out = pd.DataFrame(rows, columns=["node", "n_shingles", "registers"], dtype=object)
     return pd.concat([texts[["doc_id", "row_key"]].reset_index(drop=True), out], axis=1)
 
 
@@ -172,15 +167,16 @@ def _likely(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     return possible.mapInPandas(choose, "a long, b long")
 
 
+def _texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, text`` with one text for each of the sets named."""
+    wanted = nodes.distinct().join(sets, "node").select("node", F.col("first.row_key").alias("row_key"))
+    return documents.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, like: Likeness) -> DataFrame:
     """Pairs that reach the threshold on their full sets of shingles."""
     pairs = stored(pairs, "likely-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
-    texts = (
-        documents.join(wanted.select("node", F.col("first.row_key").alias("row_key")), "row_key")
-        .select("node", "text")
-        .dropDuplicates(["node"])
-    )
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), sets, documents)
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hub, hub_set = None, None
@@ -198,70 +194,86 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, like: Li
     return pairs.join(side[0], "a").join(side[1], "b").mapInPandas(confirm, "a long, b long")
 
 
-def _across(buckets: DataFrame, groups: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs that share a bucket but no component, one end outside the bucket's largest component.
+def _links_within(tried: DataFrame, groups: DataFrame, sets: DataFrame, documents: DataFrame, like: Likeness) -> DataFrame:
+    """Links between components of documents that met the same hub.
 
-    Sizes and the lowest bits of the registers rule most of them out within the join.
+    Documents outside the largest component around a hub are compared with all others
+    there, ``SLICE`` of these at a time. A task returns one link per document that reaches another one.
     """
-    members = buckets.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
-    )
+    around = tried.select(F.col("b").alias("hub"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    around = around.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (
-        members.groupBy("band", "component")
+        around.groupBy("hub", "component")
         .count()
-        .groupBy("band")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+        .groupBy("hub")
+        .agg(
+            F.max(F.struct("count", "component")).alias("largest"),
+            F.count("*").alias("components"),
+            F.ceil(F.sum("count") / SLICE).alias("parts"),
+        )
         .where("components > 1")
-        .select("band", F.col("largest.component").alias("largest"))
-    )
-    members = members.join(mixed, "band").join(sets.select("node", "n_shingles", "parity"), "node")
-    x, y = members.where("component <> largest").alias("x"), members.alias("y")
-    apart = sum(
-        F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(REGISTERS // 64)
+        .select("hub", "parts", F.col("largest.component").alias("largest"))
     )
-    share = (1 - like.percent / 100) / 2
-    most = REGISTERS * share + 6 * (REGISTERS * share * (1 - share)) ** 0.5
-    small, large = (f(F.col("x.n_shingles"), F.col("y.n_shingles")) for f in (F.least, F.greatest))
+    around = stored(around.join(mixed, "hub"), "mixed-groups")
+    part, other = F.pmod("node", "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return (
-        x.join(
-            y,
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (small * 100 >= large * like.percent)
-            & (apart <= most),
+        around.join(_texts(around.select("node"), sets, documents), "node")
+        .withColumn("part", part)
+        .withColumn("other", other)
+        .select(
+            *("hub", "node", "component", "text", (F.col("component") != F.col("largest")).alias("outside")),
+            *(F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")),
         )
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-        .distinct()
+        .groupBy("hub", "one", "two")
+        .applyInPandas(lambda rows: _linked(rows, like), "a long, b long")
     )
 
 
+def _linked(rows: pd.DataFrame, like: Likeness) -> pd.DataFrame:
+    """Links from documents outside the largest component to others, each through all shingles they share."""
+    found = [shingle_set(text, like.words) for text in rows["text"]]
+    sizes = np.array([len(own) for own in found])
+    shingles, owners = np.concatenate(found), np.repeat(np.arange(len(found)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+    links = []
+    for i in np.flatnonzero(rows["outside"].to_numpy()):
+        first = np.searchsorted(shingles, found[i], "left")
+        count = np.searchsorted(shingles, found[i], "right") - first
+        at = np.repeat(first - np.r_[0, count.cumsum()[:-1]], count) + np.arange(count.sum())
+        both = np.bincount(owners[at], minlength=len(found))
+        near = (100 * both >= like.percent * (sizes[i] + sizes - both)) & (component != component[i])
+        # One link to each component is enough to join them.
+        for j in np.unique(component[near], return_index=True)[1]:
+            links.append((node[i], node[near][j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _grouped(documents: DataFrame, like: Likeness) -> DataFrame:
     """Each row's ``doc_id, row_key, n_shingles`` and its group's ``first`` row and ``component_id``."""
     sketched = stored(
         documents.withColumn("doc_id", F.col("doc_id").cast("string"))
         .mapInPandas(
             lambda batches: (_sketched(rows, like.words) for rows in batches),
-            "doc_id string, row_key long, node long, n_shingles long, registers binary, parity array<long>",
+            "doc_id string, row_key long, node long, n_shingles long, registers binary",
         )
         .withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType)),
         "sketches",
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     sets = stored(
-        sketched.where("node is not null").groupBy("node", "n_shingles", "registers", "parity").agg(first),
+        sketched.where("node is not null").groupBy("node", "n_shingles", "registers").agg(first),
         "shingle-sets",
     )
 
     buckets = sets.select("node", F.explode(_bands()).alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(buckets.join(hubs, "band"), "buckets")
     tried = stored(
-        buckets.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "hub-pairs"
+        buckets.join(hubs, "band").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "hub-pairs"
     )
     links = stored(_confirmed(_likely(tried, sets, like), sets, documents, like), "links")
-    rest = _across(buckets.select("band", "node"), connected_components(links), sets, like)
-    rest = rest.join(tried, ["a", "b"], "left_anti")
-    more = _confirmed(_likely(rest, sets, like), sets, documents, like)
+    more = _links_within(tried, connected_components(links), sets, documents, like)
     groups = connected_components(links.union(more))
 
     linked = groups.join(sets.select("node", "first"), "node")
