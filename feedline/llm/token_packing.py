@@ -11,6 +11,7 @@ ever moves between machines is a handful of sequences per partition.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,19 +37,46 @@ PACKED = (
 )
 
 
+#: Letters that normalisation leaves as they are but for their case, with or without a final stop or comma.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Stands for the end of a word; no plain word holds it.
+_WORD_END = "\0"
+
+
 class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit bytes.
 
     The tokenizer drops white space and looks at each stretch between it by
     itself, so stretches are encoded one by one and frequent ones remembered.
+    Plain words go through the same vocabulary as ranks of byte pairs, which is
+    several times faster; all other stretches go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+        # The vocabulary shows printable bytes as themselves and the others as characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        shown = {chr(byte): byte for byte in printable}
+        shown |= {chr(256 + i): byte for i, byte in enumerate(sorted({*range(256)} - printable))}
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            ends = token.endswith("</w>") and token != "</w>"
+            raw = bytes(shown[c] for c in (token[:-4] if ends else token))
+            ranks.setdefault(raw + _WORD_END.encode() * ends, rank)
+        self.plain = tiktoken.Encoding("plain-words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        self.signs = {sign: self._ids(sign) for sign in (".", ",")} | {"": []}
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            found = self.plain.encode_ordinary(plain[1].lower() + _WORD_END) + self.signs[plain[2]]
+        else:
+            found = self._ids(word)
+        ids = np.array(found, "<u4").tobytes()
         if len(word) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
