@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+#: In place of a piece: a character outside the vocabulary.
+_OTHER = -1
 _WORD = regex.compile(f"{SPACE}+[^{SPACE}]*")
 _CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED = 500_000, 1_000_000, 40
 
@@ -76,9 +78,10 @@ class PieceCodec:
         self._pieces = ahocorasick.Automaton()
         for piece, i in self._ids.items():
             if len(piece) > 1:
-                self._pieces.add_word(piece, (len(piece), i))
+                self._pieces.add_word(piece, i)
         self._pieces.make_automaton()
         self._texts = [model.id_to_piece(i) for i in ids]
+        self._lengths = [*map(len, self._texts), 1]  # the last for _OTHER
         self._bytes = [text.replace(SPACE, " ").encode() for text in self._texts]
         for byte, i in self._byte_ids.items():
             self._bytes[i] = bytes([byte])
@@ -104,45 +107,50 @@ class PieceCodec:
 
     def _fits(self, last: int, following: int) -> bool:
         """Whether merging the text of two pieces gives these two again; the end id stands for no text."""
-        key = last * len(self._texts) + following
-        found = self._pairs.get(key)
-        if found is None:
-            a, b = self._texts[last], self._texts[following]
-            if len(self._pairs) >= _CACHED_PAIRS:
-                self._pairs.clear()
-            self._pairs[key] = found = self._merged(a + b) == [text for text in (a, b) if text]
+        a, b = self._texts[last], self._texts[following]
+        if len(self._pairs) >= _CACHED_PAIRS:
+            self._pairs.clear()
+        found = self._merged(a + b) == [text for text in (a, b) if text]
+        self._pairs[last * len(self._texts) + following] = found
         return found
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         """Ids of the pieces of a word, bytes for characters outside the vocabulary."""
         # Matches come by their last character, so those of one first character come by length.
-        fitting = [[(1, self._ids.get(character))] for character in word]
+        lengths, pairs, size = self._lengths, self._pairs, len(self._texts)
+        fitting = [[self._ids.get(character, _OTHER)] for character in word]
         for last, piece in self._pieces.iter(word):
-            fitting[last + 1 - piece[0]].append(piece)
-        path: list[tuple[int, int | None]] = []
+            fitting[last + 1 - lengths[piece]].append(piece)
+        path: list[int] = []
         at = failed = 0
+        before = self.end
         while at < len(word):
             options = fitting[at]
             while options:
-                length, i = piece = options.pop()
-                if failed >> (at + length) & 1:
+                piece = options.pop()
+                if piece == _OTHER:
+                    at, before = at + 1, self.end
+                    path.append(piece)
+                    break
+                to = at + lengths[piece]
+                if failed >> to & 1:
                     continue
-                before = path[-1][1] if path else self.end
-                if i is None or self._fits(self.end if before is None else before, i):
+                fits = pairs.get(before * size + piece)
+                if fits or fits is None and self._fits(before, piece):
+                    at, before = to, piece
                     path.append(piece)
-                    at += length
                     break
             else:
                 failed |= 1 << at
-                at -= path.pop()[0]
+                at -= lengths[path.pop()]
+                before = path[-1] if path and path[-1] != _OTHER else self.end
+        if _OTHER not in path:
+            return tuple(path)
         ids: list[int] = []
         at = 0
-        for length, i in path:
-            if i is None:
-                ids += [self._byte_ids[byte] for byte in word[at].encode()]
-            else:
-                ids.append(i)
-            at += length
+        for piece in path:
+            ids += [self._byte_ids[byte] for byte in word[at].encode()] if piece == _OTHER else [piece]
+            at += lengths[piece]
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
@@ -193,7 +201,7 @@ def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", tex
     def text(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in lists:
             yield batch.map(
-                lambda ids: codec(model_file).decode([] if ids is None else list(ids)), na_action=None
+                lambda ids: codec(model_file).decode([] if ids is None else ids.tolist()), na_action=None
             )
 
     return docs.withColumn(text_col, text(F.col(ids_col)))
