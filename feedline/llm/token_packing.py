@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from feedline.llm.staging import stored
 
-#: Sequences that a partition hands on, and partitions that pack theirs together.
-HANDED_ON, TOGETHER = 4, 32
+#: Sequences that a partition hands on at most, and partitions that pack theirs together.
+HANDED_ON, TOGETHER = 32, 16
 _CACHED_WORDS, _LONGEST_CACHED = 500_000, 40
 
 PACKED = (
