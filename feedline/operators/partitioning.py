@@ -1,11 +1,7 @@
-"""Task parallelism for CPU-heavy per-row work.
+"""Task parallelism of streams.
 
-Decoding and splitting messages costs far more CPU per byte than scanning
-them. A source that yields fewer partitions than the cluster has cores (one
-small file, a topic with few partitions) would leave most cores idle, so
-such an input is spread round-robin first. Inputs that already have enough
-partitions -- any large table -- are left exactly as they are, with no
-shuffle added.
+Inputs keep the partitions that their source gives them, at any size. A
+caller who knows that a topic delivers too few of them asks for more here.
 """
 
 from __future__ import annotations
@@ -13,23 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def target_tasks(df: DataFrame) -> int:
-    """The number of tasks that keeps every core of the session busy."""
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when it has fewer; otherwise unchanged.
-
-    Only for batch DataFrames; a stream passes an explicit count to
-    ``spread_stream`` (Kafka sources can use their ``minPartitions`` option).
-    """
-    want = min_partitions or target_tasks(df)
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
     """Round-robin each micro-batch over ``partitions`` tasks (``None`` keeps the source's split)."""
     return stream if not partitions else stream.repartition(partitions)

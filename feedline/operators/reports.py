@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedline.workspace import checkpoint_root
+
 COUNT_ALIAS = "Nombre_Agrements"
 DISPLAY_LIMIT = 30_000
 
@@ -169,6 +171,7 @@ def rank_in_order(df: DataFrame, order: Sequence[Column], rank_col: str = "rank"
     """
     pos = "__pos"
     ordered = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
     tagged = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col(pos), 33)
     local = F.col(pos).bitwiseAND(F.lit((1 << 33) - 1))

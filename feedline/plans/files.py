@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.operators import records as P
-from feedline.operators.partitioning import spread
 from feedline.plans import sql_rules as Q
 from feedline.sources import files as FS
 from feedline.sources.tables import ParquetTable, read_table, table_path
@@ -41,7 +40,7 @@ LINE_REJECT_SCHEMA = T.StructType(
 
 
 def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.data_lines(spread(read_table(spark, data_dir, "approval_lines")))
+    return FS.data_lines(read_table(spark, data_dir, "approval_lines"))
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,8 @@ def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str |
 
     The parsed lines are kept (memory, then disk) for the two writes; a lost
     executor re-parses its splits of the immutable input. With a
-    ``batch_key``, loading the same files again replaces the earlier load.
+    ``batch_key``, a load that is complete is not repeated; without one, each
+    load adds its rows.
     """
     parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:

@@ -21,7 +21,7 @@ from feedline.sources.tables import ParquetTable, table_path
 from feedline.sources.topic import FileTopic
 from feedline.streaming import live_reports as LR
 from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, outcome_table, reject_table
-from feedline.workspace import new_run_dir
+from feedline.workspace import checkpoint_root, new_run_dir
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
@@ -45,11 +45,6 @@ JOB_NAMES = (
 )
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks per micro-batch for file topics, which deliver whole files as single splits."""
-    return spark.sparkContext.defaultParallelism
-
-
 def approval_topic(data_dir: str) -> FileTopic:
     return FileTopic(path=table_path(data_dir, "approval_messages"), name="approvals.raw")
 
@@ -111,7 +106,7 @@ def subscribe_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_approval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the approval ingest appends to the stored table after draining the topic."""
     run = new_run_dir(spark, "ingest_approval_stream")
-    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")])
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read_appended(spark)
 
@@ -119,7 +114,7 @@ def ingest_approval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval messages the ingest rejects, with position, raw payload and reason."""
     run = new_run_dir(spark, "approval_reject_table")
-    ing = approval_ingest(run, approval_topic(data_dir), spread_to=_cores(spark))
+    ing = approval_ingest(run, approval_topic(data_dir))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
@@ -127,7 +122,7 @@ def approval_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def approvals_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored approval table after one ingest run appends the topic's accepted records."""
     run = new_run_dir(spark, "approvals_table_after_ingest")
-    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")])
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
@@ -135,7 +130,7 @@ def approvals_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
 def ingest_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest batch and topic partition: offset range, accepted and rejected messages."""
     run = new_run_dir(spark, "ingest_batch_outcomes")
-    ing = approval_ingest(run, approval_topic(data_dir), spread_to=_cores(spark), with_outcomes=True)
+    ing = approval_ingest(run, approval_topic(data_dir), with_outcomes=True)
     ing.run(spark, AVAILABLE_NOW)
     return ing.outcomes.read(spark)
 
@@ -143,7 +138,7 @@ def ingest_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests the guest ingest appends to the stored guest table after draining the guest topic."""
     run = new_run_dir(spark, "ingest_guest_stream")
-    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")], _cores(spark))
+    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")])
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read_appended(spark)
 
@@ -151,7 +146,7 @@ def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest messages the guest ingest rejects, with position, raw payload and reason."""
     run = new_run_dir(spark, "guest_reject_table")
-    ing = guest_ingest(run, guest_topic(data_dir), spread_to=_cores(spark))
+    ing = guest_ingest(run, guest_topic(data_dir))
     ing.run(spark, AVAILABLE_NOW)
     return ing.rejects.read(spark)
 
@@ -159,7 +154,7 @@ def guest_reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def guests_table_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored guest table after one ingest run appends the guest topic's accepted records."""
     run = new_run_dir(spark, "guests_table_after_ingest")
-    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")], _cores(spark))
+    ing = guest_ingest(run, guest_topic(data_dir), [table_path(data_dir, "guests")])
     ing.run(spark, AVAILABLE_NOW)
     return ing.table.read(spark)
 
@@ -180,6 +175,7 @@ def run_reports(
     long form and the exports written.
     """
     stamp = stamp or FS.run_stamp()
+    checkpoint_root(spark)
     # One scan and one shuffle for all reports, materialised once.
     snapshot = R.counts_in_one_pass(table, reports).checkpoint(eager=True)
     ordered = {}
@@ -191,7 +187,8 @@ def run_reports(
         if show:
             R.show_report(ordered[report.name])
     exports = FS.export_run(ordered, export_root, stamp)
-    return snapshot, exports
+    in_order = snapshot.orderBy("report", F.desc(R.COUNT_ALIAS), "group_value", "departement")
+    return in_order, exports
 
 
 def run_named_reports(
@@ -207,6 +204,7 @@ def run_named_reports(
     Each result is materialised once, so what is printed is what is exported.
     """
     stamp = stamp or FS.run_stamp()
+    checkpoint_root(spark)
     results = {}
     for name, df in R.run_named_sql(spark, table, queries).items():
         results[name] = df.checkpoint(eager=True)
@@ -246,7 +244,7 @@ def report_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main job: drain the approval topic into the stored table, then report and export."""
     run = new_run_dir(spark, "ingest_then_report")
-    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")], _cores(spark))
+    ing = approval_ingest(run, approval_topic(data_dir), [table_path(data_dir, "approvals")])
     return ingest_and_report(spark, ing, f"{run}/exports")
 
 
@@ -255,7 +253,7 @@ def file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "file_to_report")
     topic = FileTopic(path=f"{run}/topic", name="approvals.raw")
     publish_lines(_data_lines(spark, data_dir), topic)
-    ing = approval_ingest(run, topic, [table_path(data_dir, "approvals")], _cores(spark))
+    ing = approval_ingest(run, topic, [table_path(data_dir, "approvals")])
     return ingest_and_report(spark, ing, f"{run}/exports")
 
 
@@ -267,7 +265,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     # The folder belongs to this run, so replacing its content touches nothing else.
     FS.export_csv(report, path, replace=True)
     schema = "activite string, departement string, Nombre_Agrements bigint"
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return FS.read_csv_export(spark, path, schema)
 
 
 def export_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +278,7 @@ def export_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
     run = new_run_dir(spark, label)
-    live = LR.LiveReport(approval_topic(data_dir), build, f"{run}/report", f"{run}/checkpoint", _cores(spark))
+    live = LR.LiveReport(approval_topic(data_dir), build, f"{run}/report", f"{run}/checkpoint")
     return live.drain(spark)
 
 

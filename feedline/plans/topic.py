@@ -15,7 +15,6 @@ from feedline.functions import json_codec as J
 from feedline.functions import text as X
 from feedline.operators import records as P
 from feedline.operators import topic_audits as A
-from feedline.operators.partitioning import spread
 from feedline.plans import sql_rules as Q
 from feedline.sources.tables import read_table
 
@@ -56,14 +55,9 @@ def _guest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "guest_messages")
 
 
-def _messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approval messages spread over enough tasks for decoding and splitting."""
-    return spread(_approval_messages(spark, data_dir))
-
-
 def decoded_approval_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, decode status and decoded line of every approval message."""
-    return P.decode_payloads(_messages_to_parse(spark, data_dir), L.APPROVALS, POSITION)
+    return P.decode_payloads(_approval_messages(spark, data_dir), L.APPROVALS, POSITION)
 
 
 def _split_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +67,7 @@ def _split_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_approvals(spark: SparkSession, data_dir: str, keep=L.TOPIC_POSITION) -> DataFrame:
     """Every approval message with its reason (NULL when accepted) and typed columns."""
-    return P.parse_messages(_messages_to_parse(spark, data_dir), L.APPROVALS, keep)
+    return P.parse_messages(_approval_messages(spark, data_dir), L.APPROVALS, keep)
 
 
 def parsed_guests(spark: SparkSession, data_dir: str, keep=L.TOPIC_POSITION) -> DataFrame:
@@ -247,7 +241,7 @@ BAD_INT_FIELD_AUDIT_SQL = Q.APPROVAL_PARSE_CTE + " UNION ALL ".join(
 
 def header_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header lines published to the approval topic as if they were records."""
-    return A.header_messages(_messages_to_parse(spark, data_dir))
+    return A.header_messages(_approval_messages(spark, data_dir))
 
 
 HEADER_MESSAGE_AUDIT_SQL = (
@@ -320,7 +314,7 @@ def message_key_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     payload has no decodable record reaching the company number field) or
     ``mismatch`` (both are integers and differ).
     """
-    m = _messages_to_parse(spark, data_dir).filter(F.col("key").isNotNull())
+    m = _approval_messages(spark, data_dir).filter(F.col("key").isNotNull())
     keyed = m.select(*POSITION, F.col("key").cast("string").alias("key_text"), "value")
     decoded = P.decode_payloads(keyed, L.APPROVALS, [*POSITION, "key_text"])
     split = P.split_lines(decoded, L.APPROVALS)

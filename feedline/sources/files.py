@@ -81,9 +81,12 @@ def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode(mode).option("header", True).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with a known schema (empty and NULL text both read as NULL)."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read an export back with a known schema (empty and NULL text both read as NULL).
+
+    Values may hold line breaks, so each part is read as a whole.
+    """
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
 
 
 def run_stamp(when: _dt.datetime | None = None) -> str:
@@ -122,7 +125,7 @@ def exported_row_counts(spark: SparkSession, exports: Sequence[Export]) -> DataF
     """``report, directory, rows``: data rows read back from each exported folder."""
     out = None
     for e in exports:
-        n = spark.read.option("header", True).csv(e.path).select(
+        n = spark.read.option("header", True).option("multiLine", True).csv(e.path).select(
             F.lit(e.report).alias("report"), F.lit(e.directory).alias("directory")
         )
         part = n.groupBy("report", "directory").agg(F.count(F.lit(1)).alias("rows"))

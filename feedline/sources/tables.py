@@ -8,15 +8,17 @@ kinds share one small interface:
   a numeric column; writes are batched and bind parameters, so text with
   apostrophes is stored intact.
 * ``ParquetTable`` -- a folder of Parquet files, optionally on top of
-  earlier snapshots (read-only paths holding rows stored before). Appends
-  go to per-batch partitions; a replayed batch that is already stored is
-  skipped, so it adds no copies, and nothing stored is ever removed.
+  earlier snapshots (read-only paths holding rows stored before). Every
+  write gets a folder of its own and counts only once a marker says that it
+  is complete, so a replayed batch adds no copies and half a batch is never
+  read. Nothing stored is ever removed.
 
 ``read_table`` opens one of the named input tables of a data folder.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,8 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Partition column of Parquet tables written by batch id.
+# Partition columns of Parquet tables: the batch, and the write that stored it.
 BATCH_COLUMN = "ingest_batch"
+WRITE_COLUMN = "ingest_write"
+# Markers of complete writes; readers of the table skip a folder of this name.
+MARKERS = "_complete"
+_MARKER_SCHEMA = f"{WRITE_COLUMN} string, finished_ns long, {BATCH_COLUMN} string"
+
+
+def _missing(exc: Exception) -> bool:
+    """True for the error of reading a folder that does not exist yet."""
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -93,59 +104,84 @@ class ParquetTable:
         sized = batches.join(files, BATCH_COLUMN)
         part = F.pmod(F.xxhash64(*[F.col(c) for c in names]), F.col("_files")).alias("_file")
         (
-            sized.select(*names, BATCH_COLUMN, part)
+            sized.select(*names, BATCH_COLUMN, F.lit("compacted").alias(WRITE_COLUMN), part)
             .repartition(BATCH_COLUMN, "_file")
             .drop("_file")
             .write.mode("errorifexists")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(BATCH_COLUMN, WRITE_COLUMN)
             .parquet(new_path)
         )
+        markers = self.complete_writes(spark)
+        if markers is not None:
+            marked = markers.withColumn(WRITE_COLUMN, F.lit("compacted"))
+            marked.write.partitionBy(BATCH_COLUMN).parquet(f"{new_path}/{MARKERS}")
         return ParquetTable(new_path, self.schema, tuple(self.snapshots))
 
-    def _read_appended(self, spark: SparkSession) -> DataFrame | None:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
+    def complete_writes(self, spark: SparkSession) -> DataFrame | None:
+        """The newest complete write of every batch, or None before the first one."""
         try:
-            return spark.read.schema(full).parquet(self.path)
-        except Exception as exc:  # the folder does not exist until the first append
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            markers = spark.read.schema(_MARKER_SCHEMA).parquet(f"{self.path}/{MARKERS}")
+        except Exception as exc:
+            if _missing(exc):
                 return None
             raise
+        newest = F.max_by(WRITE_COLUMN, "finished_ns").alias(WRITE_COLUMN)
+        return markers.groupBy(BATCH_COLUMN).agg(newest, F.max("finished_ns").alias("finished_ns"))
+
+    def _read_appended(self, spark: SparkSession) -> DataFrame | None:
+        markers = self.complete_writes(spark)
+        if markers is None:
+            return None
+        keys = [T.StructField(c, T.StringType()) for c in (BATCH_COLUMN, WRITE_COLUMN)]
+        stored = spark.read.schema(T.StructType(list(self.schema.fields) + keys)).parquet(self.path)
+        return stored.join(markers, [BATCH_COLUMN, WRITE_COLUMN], "left_semi").select(
+            *[f.name for f in self.schema.fields], BATCH_COLUMN
+        )
 
     def has_batch(self, spark: SparkSession, batch_key: str) -> bool:
-        """True when rows of ``batch_key`` are already stored.
+        """True when a write of ``batch_key`` is complete.
 
-        Only the batch's own partition folder is listed, so the look-up costs
-        the same however many batches the table holds. Batch keys must be
-        plain path-safe text (letters, digits, ``-``, ``_``).
+        Only the batch's own marker is looked up, so this costs the same
+        however many batches the table holds. Batch keys must be plain
+        path-safe text (letters, digits, ``-``, ``_``).
         """
         try:
-            stored = spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={batch_key}")
-            return bool(stored.take(1))
-        except Exception as exc:  # no such partition yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            marker = spark.read.parquet(f"{self.path}/{MARKERS}/{BATCH_COLUMN}={batch_key}")
+            return bool(marker.take(1))
+        except Exception as exc:
+            if _missing(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return False
             raise
 
-    def append(self, df: DataFrame, batch_key: str | None = None) -> None:
-        """Append rows as one batch partition; nothing stored is ever removed.
+    def read_newest(self, spark: SparkSession) -> DataFrame:
+        """The rows of the write that was completed last, empty before the first one."""
+        markers = self.complete_writes(spark)
+        newest = markers and markers.orderBy(F.desc("finished_ns")).first()
+        if not newest:
+            return spark.createDataFrame([], self.schema)
+        folder = self._folder(newest[BATCH_COLUMN], newest[WRITE_COLUMN])
+        return spark.read.schema(self.schema).parquet(folder)
+
+    def _folder(self, batch_key: str, write: str) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={batch_key}/{WRITE_COLUMN}={write}"
+
+    def append(self, df: DataFrame, batch_key: str | None = None, again: bool = False) -> None:
+        """Append rows as one batch; nothing stored is ever removed.
 
-        A write commits as one job, so a batch either is stored whole or not
-        at all. With a ``batch_key`` (say a stream name and micro-batch id), a
-        batch already stored by an earlier attempt is not written again, so a
-        replayed batch leaves no copies. Without one, the rows get a partition
-        of their own.
+        The rows go to a folder of this write alone, and a marker written after
+        them makes them count. A write that fails or is cut short has no marker,
+        so its rows are never read. With a ``batch_key`` (say a stream and its
+        micro-batch), a batch that is complete is not written again, unless
+        ``again`` asks for it: then the newest write of the batch counts. Without
+        a key, the rows are a batch of their own.
         """
-        if batch_key is not None and self.has_batch(df.sparkSession, batch_key):
+        spark = df.sparkSession
+        if batch_key is not None and not again and self.has_batch(spark, batch_key):
             return
-        names = [f.name for f in self.schema.fields]
-        key = batch_key or f"load-{uuid.uuid4().hex}"
-        (
-            df.select(*names)
-            .withColumn(BATCH_COLUMN, F.lit(key))
-            .write.mode("append")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
+        key, write = batch_key or f"load-{uuid.uuid4().hex}", uuid.uuid4().hex
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(self._folder(key, write))
+        marker = spark.range(1).select(F.lit(write).alias(WRITE_COLUMN), F.lit(time.time_ns()).alias("finished_ns"))
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/{MARKERS}/{BATCH_COLUMN}={key}")
 
 
 @dataclass

@@ -89,7 +89,8 @@ class FileTopic:
     path: str
     name: str = "approvals.raw"
     partitions: int = 8
-    max_files_per_trigger: int | None = None
+    # Bounds a micro-batch, so a long topic is read in many of them.
+    max_files_per_trigger: int = 64
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         try:
@@ -100,19 +101,22 @@ class FileTopic:
             raise
 
     def read_stream(self, spark: SparkSession, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
-        reader = spark.readStream.schema(L.TOPIC_SCHEMA)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        # Archived files keep their old dates, and all of them count.
+        reader = spark.readStream.schema(L.TOPIC_SCHEMA).option("maxFileAge", "36500d")
+        reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         stream = reader.parquet(_as_pattern(self.path))
         return self._from_offsets(spark, stream, starting_offsets)
 
+    def next_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The offset after the last message of each partition (one row per partition)."""
+        ends = self.read_batch(spark).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+        return {r["partition"]: r["end"] + 1 for r in ends}
+
     def _from_offsets(self, spark: SparkSession, stream: DataFrame, starting: StartingOffsets) -> DataFrame:
         if starting == "earliest":
             return stream
         if starting == "latest":
-            # One row per partition: the offsets already present are skipped.
-            ends = self.read_batch(spark).groupBy("partition").agg(F.max("offset").alias("_end")).collect()
-            starting = {r["partition"]: r["_end"] + 1 for r in ends}
+            starting = self.next_offsets(spark)
         cond = F.lit(True)
         for part, first in starting.items():
             if first >= 0:
@@ -141,3 +145,22 @@ class FileTopic:
             F.col("value").cast("binary").alias("value"),
         )
         out.write.mode("append").parquet(self.path)
+
+
+def kept_start(spark: SparkSession, topic: object, starting: StartingOffsets, checkpoint: str) -> StartingOffsets:
+    """Where a stream with this checkpoint starts, the same at every restart.
+
+    For a file topic, ``latest`` means the end of the topic at the first start;
+    these offsets are kept beside the checkpoint. Kafka's source does this itself.
+    """
+    if starting != "latest" or not isinstance(topic, FileTopic):
+        return starting
+    path = f"{checkpoint.rstrip('/')}-start"
+    try:
+        return {r["partition"]: r["offset"] for r in spark.read.schema("partition int, offset long").parquet(path).collect()}
+    except Exception as exc:  # the first start
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+    start = topic.next_offsets(spark)
+    spark.createDataFrame(list(start.items()), "partition int, offset long").coalesce(1).write.parquet(path)
+    return start

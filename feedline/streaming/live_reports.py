@@ -27,8 +27,8 @@ from feedline import layouts as L
 from feedline.operators import records as P
 from feedline.operators import reports as R
 from feedline.operators.partitioning import spread_stream
-from feedline.sources.tables import BATCH_COLUMN, ParquetTable
-from feedline.sources.topic import StartingOffsets
+from feedline.sources.tables import ParquetTable
+from feedline.sources.topic import StartingOffsets, kept_start
 
 
 def accepted_report(report: R.Report) -> Callable[[DataFrame], DataFrame]:
@@ -73,8 +73,8 @@ class LiveReport:
     _schema: T.StructType | None = field(default=None, init=False, repr=False)
 
     def _write(self, batch: DataFrame, epoch: int) -> None:
-        # A replayed epoch holds the same complete result; one stored copy is kept.
-        self._snapshots().append(batch, f"{epoch:020d}")
+        # Always run: computing the result is what brings the state of this epoch up to date.
+        self._snapshots().append(batch, f"{epoch:020d}", again=True)
 
     def _snapshots(self) -> ParquetTable:
         return ParquetTable(self.output, self._schema)
@@ -82,7 +82,8 @@ class LiveReport:
     def start(
         self, spark: SparkSession, trigger: str = "10 seconds", starting_offsets: StartingOffsets = "earliest"
     ) -> StreamingQuery:
-        stream = spread_stream(self.topic.read_stream(spark, starting_offsets), self.spread_to)
+        start = kept_start(spark, self.topic, starting_offsets, self.checkpoint)
+        stream = spread_stream(self.topic.read_stream(spark, start), self.spread_to)
         parsed = P.parse_messages(stream, L.APPROVALS, ("timestamp",), "live_report_records")
         result = self.build(parsed)
         self._schema = result.schema
@@ -106,7 +107,5 @@ class LiveReport:
         return self.latest(spark)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest complete result written (epoch keys are zero-padded, so they sort)."""
-        snapshots = self._snapshots().read_batches(spark)
-        newest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
-        return snapshots.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+        """The complete result written last."""
+        return self._snapshots().read_newest(spark)

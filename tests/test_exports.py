@@ -70,3 +70,22 @@ def test_named_reports_print_and_export_the_same_rows(spark, small_dir, scratch_
         assert exported.count() == results[name].count()
     want = Counter(tuple(r) for r in S.report_activity_by_department(spark, small_dir).collect())
     assert Counter(tuple(r) for r in results["request2"].collect()) == want
+
+
+def test_exports_with_line_breaks_count_and_read_back(spark, scratch_dir):
+    # A made-up department with everything that CSV quotes.
+    rows = [("Chimie", 'North\nand, "South"', 2), ("Chimie", "B", 1)]
+    export = FS.export_run({"request2": spark.createDataFrame(rows, SCHEMA)}, scratch_dir, "20240101_000000")
+    assert [r.rows for r in FS.exported_row_counts(spark, export).collect()] == [2]
+    assert {tuple(r) for r in FS.read_csv_export(spark, export[0].path, SCHEMA).collect()} == set(rows)
+
+
+def test_reports_come_by_count_then_keys(spark, small_dir, scratch_dir):
+    from feedline.plans import ingest as IG
+
+    rows = IG.report_run_export(spark, small_dir).collect()
+    keys = [
+        (r.report, -r.Nombre_Agrements, r.group_value is not None, r.group_value or "", r.departement is not None, r.departement or "")
+        for r in rows
+    ]
+    assert len(rows) > 2 and keys == sorted(keys)

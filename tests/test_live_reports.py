@@ -41,3 +41,18 @@ def test_hourly_counts_keep_late_messages(spark, scratch_dir):
     rows = {r.hour_start: (r.accepted, r.rejected) for r in report.drain(spark).collect()}
     assert sum(a + r for a, r in rows.values()) == 90
     assert rows[dt.datetime(2024, 3, 1, 10)] == (40, 20)
+
+
+def test_report_survives_a_crash_between_write_and_commit(spark, scratch_dir):
+    import shutil
+
+    topic = FileTopic(path=f"{scratch_dir}/topic")
+    _wave(spark, 0, 30).write.parquet(topic.path)
+    report = LR.LiveReport(topic, LR.reject_counts, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    first = {tuple(r) for r in report.drain(spark).collect()}
+    # A copy of the checkpoint as a crash leaves it: the result is stored, its commit and state are not.
+    shutil.copytree(f"{scratch_dir}/ck", f"{scratch_dir}/ck2", ignore=shutil.ignore_patterns("commits", "state"))
+    again = LR.LiveReport(topic, LR.reject_counts, f"{scratch_dir}/out", f"{scratch_dir}/ck2")
+    assert {tuple(r) for r in again.drain(spark).collect()} == first == {("bad_json", 10)}
+    _wave(spark, 30, 60).write.mode("append").parquet(topic.path)
+    assert {tuple(r) for r in again.drain(spark).collect()} == {("bad_json", 30)}

@@ -1,20 +1,8 @@
-"""Spreading adds a shuffle only for inputs with fewer splits than cores."""
+"""Partitions stay as the source gives them unless a caller asks for others."""
 
 from __future__ import annotations
 
-from feedline.operators.partitioning import spread, spread_stream
-
-
-def test_small_input_is_spread(spark):
-    one = spark.range(100).coalesce(1)
-    spread_df = spread(one)
-    assert spread_df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_df.collect()) == list(range(100))
-
-
-def test_wide_input_is_left_alone(spark):
-    wide = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
+from feedline.operators.partitioning import spread_stream
 
 
 def test_stream_spreading_is_explicit(spark):

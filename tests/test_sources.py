@@ -89,9 +89,62 @@ def test_compaction_keeps_rows_and_batches_with_fewer_files(spark, scratch_dir):
         rows = spark.createDataFrame([(i, f"n{i % 7}") for i in range(b * 100, b * 100 + 100)], L.GUEST_SCHEMA)
         table.append(rows.repartition(8), f"stream-{b}")
     table.append(spark.createDataFrame([(None, None)], L.GUEST_SCHEMA), "stream-3")
-    before = glob.glob(f"{scratch_dir}/guests/*/*.parquet")
+    before = glob.glob(f"{scratch_dir}/guests/ingest_batch=*/*/*.parquet")
     compacted = table.compact(spark, f"{scratch_dir}/guests-compacted", rows_per_file=60)
-    after = glob.glob(f"{scratch_dir}/guests-compacted/*/*.parquet")
+    after = glob.glob(f"{scratch_dir}/guests-compacted/ingest_batch=*/*/*.parquet")
     assert as_multiset(compacted.read(spark).collect()) == as_multiset(table.read(spark).collect())
     assert len(after) < len(before)
     assert all(compacted.has_batch(spark, f"stream-{b}") for b in range(4))
+
+
+def test_half_a_batch_is_never_read_and_the_next_try_counts(spark, scratch_dir):
+    table = ParquetTable(f"{scratch_dir}/guests", L.GUEST_SCHEMA)
+    rows = spark.createDataFrame([(1, "Ada"), (2, "Bo")], L.GUEST_SCHEMA)
+    table.append(rows, "stream-0")
+    # Rows of a write that was cut short: files, but no marker.
+    rows.write.parquet(table._folder("stream-1", "cut-short"))
+    assert table.read(spark).count() == 2 and not table.has_batch(spark, "stream-1")
+    table.append(rows, "stream-1")
+    assert table.read(spark).count() == 4
+
+
+def test_old_files_of_a_topic_count(spark, scratch_dir):
+    import glob
+    import os
+    import time
+
+    from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, reject_table
+
+    topic = FileTopic(path=f"{scratch_dir}/topic", name="guests.raw")
+    table = ParquetTable(f"{scratch_dir}/guests", L.GUEST_SCHEMA)
+    ingest = Ingest(topic, L.GUESTS, table, reject_table(f"{scratch_dir}/rejects"), f"{scratch_dir}/ck")
+
+    def publish(value: str) -> None:
+        topic.publish(spark.createDataFrame([(None, value.encode())], "key binary, value binary"))
+
+    publish("1,Ada")
+    ingest.run(spark, AVAILABLE_NOW)
+    known = set(glob.glob(f"{topic.path}/*.parquet"))
+    publish("2,Bo")
+    for path in set(glob.glob(f"{topic.path}/*.parquet")) - known:
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+    ingest.run(spark, AVAILABLE_NOW)
+    assert {r.id for r in table.read(spark).collect()} == {1, 2}
+
+
+def test_latest_is_fixed_at_the_first_start_and_streams_share_a_table(spark, scratch_dir):
+    from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, reject_table
+
+    table = ParquetTable(f"{scratch_dir}/guests", L.GUEST_SCHEMA)
+    for n in (1, 2):
+        topic = FileTopic(path=f"{scratch_dir}/topic{n}", name="guests.raw", partitions=1)
+
+        def publish(value: str, topic: FileTopic = topic) -> None:
+            topic.publish(spark.createDataFrame([(None, value.encode())], "key binary, value binary").coalesce(1))
+
+        ingest = Ingest(topic, L.GUESTS, table, reject_table(f"{scratch_dir}/rejects"), f"{scratch_dir}/ck{n}")
+        publish(f"{n}0,Early")
+        ingest.run(spark, AVAILABLE_NOW, starting_offsets="latest")
+        publish(f"{n}1,Between")
+        ingest.run(spark, AVAILABLE_NOW, starting_offsets="latest")
+    assert {r.id for r in table.read(spark).collect()} == {11, 21}
