@@ -2,7 +2,7 @@
 
 Every notice is a template: words at known places. The words of all templates
 are weighed by how many texts of the corpus have them, and each template is
-indexed by its two rarest words. A text's words are looked up in that index; a
+indexed by the two rarest words of its key phrase. A text's words are looked up in that index; a
 hit says where the notice would start, the second word must stand where the
 template has it from there, and so must the template's key phrase. The share of
 template words in their places is the score. Everything is built-in functions
@@ -38,6 +38,10 @@ class Notice:
             self, "key_at", next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         )
 
+    @property
+    def key_places(self) -> range:
+        return range(self.key_at, self.key_at + len((self.key or self.text).split()))
+
     @property
     def exact(self) -> bool:
         return not self.key
@@ -126,8 +130,8 @@ def rarity(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
 
 
 def _index(notice: Notice, rare: dict[str, float]) -> tuple[int, int]:
-    """Places of the two rarest words of a notice, the rarest first; among equals the earlier."""
-    order = sorted(range(len(notice.words)), key=lambda i: (-rare[notice.words[i]], i))
+    """Places of the two rarest words of the key phrase, which every match has; among equals the earlier first."""
+    order = sorted(notice.key_places, key=lambda i: (-rare[notice.words[i]], i))
     return order[0], next((i for i in order if notice.words[i] != notice.words[order[0]]), order[0])
 
 
@@ -171,9 +175,8 @@ def _match(words: Column, hit: Column, first: Column, notice: Notice, at: int, s
     def there(i: int) -> Column:
         return F.coalesce(F.get(words, begin + i) == notice.words[i], F.lit(False))
 
-    key = range(notice.key_at, notice.key_at + len((notice.key or notice.text).split()))
     in_place = there(second)
-    for i in key:
+    for i in notice.key_places:
         in_place = in_place & there(i)
     share = sum((there(i).cast("double") for i in range(len(notice.words))), F.lit(0.0)) / len(notice.words)
     return F.when(
