@@ -19,6 +19,7 @@ from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
 JOB_NAMES = (
+    "approvals_active_by_year",
     "department_spelling_merges",
     "code_spelling_variants",
     "company_designation_variants",
@@ -341,3 +342,42 @@ WHERE (column_name, normalised) IN (
   SELECT column_name, normalised FROM v GROUP BY column_name, normalised HAVING COUNT(*) > 1
 )
 """
+
+
+def approvals_active_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals in force in each year per department and activity, open-ended ones up to the last year known.
+
+    A start year outside 1000-9999 (0 stands for an empty field) is no year, so
+    its row counts nowhere. Each approval adds 1 at its start and takes it back after
+    its end; sums over the years of a group give the counts.
+    """
+    table = _approvals(spark, data_dir)
+    years = table.select(F.explode(F.array("debut_agrement", "fin_agrement")).alias("year"))
+    last = years.where("year between 1000 and 9999").agg(F.max("year")).first()[0] or 0
+    start, end = F.col("debut_agrement"), F.col("fin_agrement")
+    until = F.when(end == 0, last).otherwise(F.least(end, F.lit(last)))
+    changes = F.array(
+        F.struct(start.alias("year"), F.lit(1).alias("change")),
+        F.struct((until + 1).alias("year"), F.lit(-1).alias("change")),
+    )
+    keys = ("departement", "activite")
+    by_year = Window.partitionBy(*keys).orderBy("year")
+    return (
+        table.where(start.between(1000, 9999) & (until >= start))
+        .select(*keys, F.inline(changes))
+        .groupBy(*keys, "year")
+        .agg(F.sum("change").alias("change"))
+        .select(*keys, "year", F.sum("change").over(by_year).alias("active"), F.lead("year").over(by_year).alias("next"))
+        .where("active > 0")
+        .select(*keys, F.explode(F.sequence("year", F.col("next") - 1)).alias("year"), F.col("active").alias(R.COUNT_ALIAS))
+    )
+
+
+APPROVALS_ACTIVE_BY_YEAR_SQL = """
+WITH known AS (SELECT debut_agrement AS year FROM approvals UNION ALL SELECT fin_agrement FROM approvals),
+years AS (SELECT unnest(range(1000, (SELECT max(year) + 1 FROM known WHERE year BETWEEN 1000 AND 9999))) AS year)
+SELECT departement, activite, CAST(year AS INTEGER) AS year, count(*) AS Nombre_Agrements
+FROM approvals JOIN years ON debut_agrement <= year AND (year <= fin_agrement OR fin_agrement = 0)
+WHERE debut_agrement BETWEEN 1000 AND 9999
+GROUP BY ALL
+"""

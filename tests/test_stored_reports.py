@@ -149,3 +149,14 @@ def test_department_spelling_merges_match_brute_force(spark, odd_dir):
     want = Counter(("departement", r.norm, r.departement, int(r.rows)) for r in counts[multi].itertuples())
     got = Counter(tuple(r) for r in S.department_spelling_merges(spark, odd_dir).collect())
     assert got == want and len(want) > 0
+
+
+def test_active_approvals_match_their_statement(spark, small_dir, odd_dir):
+    from oracle import assert_same_rows
+
+    from feedline.plans import stored
+
+    for data_dir in (small_dir, odd_dir):
+        assert assert_same_rows(
+            stored.approvals_active_by_year(spark, data_dir), data_dir, stored.APPROVALS_ACTIVE_BY_YEAR_SQL
+        )
