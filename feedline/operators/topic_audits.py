@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedline.functions import json_codec as J
+from feedline import layouts as L
 from feedline.functions import text as X
+from feedline.operators import records as P
 
 # Offsets per bucket for order-dependent audits: large enough that bucket
 # summaries stay small, small enough that one bucket sorts comfortably in a task.
@@ -58,11 +59,12 @@ def header_messages(messages: DataFrame, first_field: str = "dispositif", separa
     dropped, must start with ``first_field`` as its first field, compared
     without regard to case.
     """
-    staged = messages.select("topic", "partition", "offset", "value", J.decode_json_string("value").alias("_line"))
-    text = X.strip_quotes(F.col("_line"))
+    place = ["topic", "partition", "offset", "value"]
+    decoded = P.decode_payloads(messages, L.APPROVALS, place)
+    text = X.strip_quotes(P.LINE)
     no_bom = F.regexp_replace(text, "\\A\ufeff", "")
     first = F.substring_index(no_bom, separator, 1)
-    return staged.filter(F.lower(first) == first_field.lower()).select("topic", "partition", "offset", "value")
+    return decoded.filter(F.lower(first) == first_field.lower()).select(*place)
 
 
 def late_messages(messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

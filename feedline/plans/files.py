@@ -61,8 +61,8 @@ def payload_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether encoding then decoding each data line gives the line back exactly."""
     lines = _data_lines(spark, data_dir)
     encoded = lines.select(*LINE_POSITION, "line", J.encode_json_string("line").alias("value"))
-    back = J.decode_json_string("value")
-    return encoded.select(*LINE_POSITION, F.coalesce(back == F.col("line"), F.lit(False)).alias("same"))
+    decoded = P.decode_payloads(encoded, L.APPROVALS, [*LINE_POSITION, "line"])
+    return decoded.select(*LINE_POSITION, F.coalesce(F.col(P.LINE) == F.col("line"), F.lit(False)).alias("same"))
 
 
 PAYLOAD_ROUNDTRIP_CHECK_SQL = Q.DATA_LINES_CTE + "SELECT file_name, line_no, true AS same FROM data_lines"

@@ -1,4 +1,4 @@
-"""The command line: listing jobs and running named SQL reports."""
+"""The command line: listing jobs, running named SQL reports, publishing files and ingesting topics."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import glob
 
 from feedline.__main__ import main
 from feedline.jobs import JOBS
+from feedline.layouts import APPROVAL_COLUMNS, APPROVAL_SCHEMA
+from feedline.sources.tables import ParquetTable
+from feedline.streaming.ingest import reject_table
 
 
 def test_list_names_every_job(capsys):
@@ -23,3 +26,26 @@ def test_report_command_exports_each_named_query(spark, small_dir, scratch_dir,
     assert "activite" in capsys.readouterr().out
     exported = glob.glob(f"{scratch_dir}/top*.csv/part-*.csv")
     assert exported
+
+
+def _export_file(path: str, companies: list[str]) -> None:
+    """An export file with made-up records, the last one cut short."""
+    rows = [";".join(["cir", company, *["1"] * 30]) for company in companies]
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("\r\n".join([";".join(APPROVAL_COLUMNS), *rows, "cir;cut"]))
+
+
+def test_published_files_are_ingested_into_a_lasting_table(spark, scratch_dir):
+    topic = ["--topic-path", f"{scratch_dir}/topic", "--topic", "approvals"]
+    ingest = ["ingest", *topic, "--parquet", f"{scratch_dir}/table", "--rejects", f"{scratch_dir}/rejects"]
+    ingest += ["--checkpoint", f"{scratch_dir}/checkpoint"]
+    seen = []
+    for number, companies in enumerate((["Été", "b"], ["c"])):
+        _export_file(f"{scratch_dir}/export{number}.csv", companies)
+        assert main(["publish", f"{scratch_dir}/export{number}.csv", *topic]) == 0
+        assert main(ingest) == 0
+        seen += companies
+        stored = ParquetTable(f"{scratch_dir}/table", APPROVAL_SCHEMA).read(spark)
+        assert sorted(row[1] for row in stored.collect()) == sorted(seen)
+        rejects = reject_table(f"{scratch_dir}/rejects").read(spark)
+        assert [row["reason"] for row in rejects.collect()] == ["too_few_fields"] * (number + 1)

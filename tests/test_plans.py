@@ -24,7 +24,17 @@ def test_report_scan_is_pruned_and_filtered(spark, small_dir):
     assert "partial_count" in plan
 
 
-@pytest.mark.parametrize("job", [T.reject_reason_summary, T.int_or_zero, T.shifted_record_audit, T.project_approvals])
+@pytest.mark.parametrize(
+    "job",
+    [
+        T.reject_reason_summary,
+        T.int_or_zero,
+        T.shifted_record_audit,
+        T.project_approvals,
+        T.header_message_audit,
+        FL.payload_roundtrip_check,
+    ],
+)
 def test_each_payload_is_parsed_once(spark, small_dir, job):
     assert _optimized(job(spark, small_dir)).count("from_json") == 1
 
