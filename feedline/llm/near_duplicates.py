@@ -40,7 +40,6 @@ BANDS, BAND_ROWS = 24, 4
 UNLIKELY = 14.0
 #: Documents around a hub that a task compares at most with as many others.
 SLICE = 2048
-_CACHED_WORDS = 400_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(20_260_101).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,17 +53,6 @@ class Likeness:
     percent: int = 80
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's word shingles.
 
@@ -74,13 +62,14 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     found = text.lower().split() if text else []
     if not found:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes.__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     size = min(words, len(found))
     mixed = np.full(len(found) - size + 1, size, np.uint64)
     for k in range(size):
         mixed = (mixed ^ hashes[k : len(found) - size + 1 + k]) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -88,8 +77,9 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     if not len(shingles):
         return np.zeros(REGISTERS, np.uint16)
     least = np.full(REGISTERS, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at : at + 4096, None] * _SEEDS
+    # Products of this many shingles stay in the processor's cache.
+    for at in range(0, len(shingles), 256):
+        part = shingles[at : at + 256, None] * _SEEDS
         least = np.minimum(least, part.min(axis=0))
     exponential = -np.log1p(-(least.astype(float) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65_535).astype(np.uint16)
