@@ -1,12 +1,11 @@
 """Packing documents into fixed-length training sequences, with few and nearly full ones.
 
-Documents are cut into pieces of at most one sequence, and pieces are packed
-best-fit decreasing: first within each partition of the input, right where they
-are tokenised. A lower bound from dual-feasible functions certifies the number
-of sequences a partition needs at least. All but the emptiest sequences of a
-partition are final; the pieces of those few are handed to a shared partition
-and packed again, and so on until one partition is left. So the only thing that
-ever moves between machines is a handful of sequences per partition.
+Documents are cut into pieces of at most one sequence, and the pieces of the whole
+table are packed best-fit decreasing. Pieces of one length are interchangeable, so
+the packing is worked out from the number of pieces of each length alone, which is
+no more than one number per token of a sequence, however large the table. Each piece
+then finds its place by its rank among the pieces of its length. A lower bound from
+dual-feasible functions tells whether fewer sequences could do.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,19 +21,15 @@ import pandas as pd
 import tiktoken
 import tokenizers
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.staging import stored
 
-#: Sequences that a partition hands on at most, and partitions that pack theirs together.
-HANDED_ON, TOGETHER = 32, 16
 _CACHED_WORDS, _LONGEST_CACHED = 500_000, 40
 
-PACKED = (
-    "doc_id string, piece int, start long, length long, ids_crc32 long,"
-    " sequence_id long, offset long, certified boolean, loose boolean"
-)
+#: A piece, the partition that cut it, and its rank there among the pieces of its length.
+PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long, part int, rank long"
 
 
 #: Letters that normalisation leaves as they are but for their case, with or without a final stop or comma.
@@ -112,14 +107,59 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, places
 
 
-def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+def pack_counts(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
+    """As many bins as ``pack`` makes, from how often each length occurs.
+
+    Bins filled alike are handled as one range. A row of the result is a run of
+    equal lengths: length, rank of the first one, first bin, how many go into each
+    bin, and the place of the first in its bin. Rows are in order of length and rank.
+    """
+    runs: list[tuple[int, int, int, int, int]] = []
+    open_bins: list[tuple[int, int, int]] = []  # room left, first bin and number of bins, by room
+    made = 0
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        length, left, rank = int(lengths[i]), int(counts[i]), 0
+        while left:
+            at = bisect_left(open_bins, (length, 0, 0))
+            if at < len(open_bins):
+                room, first, bins = open_bins.pop(at)
+            else:
+                room, first, bins = capacity, made, -(-left // (capacity // length))
+                made += bins
+            each = min(room // length, left)
+            used = min(bins, left // each)
+            runs.append((length, rank, first, each, capacity - room))
+            if room > each * length:
+                insort(open_bins, (room - each * length, first, used))
+            if used < bins:
+                insort(open_bins, (room, first + used, bins - used))
+            rank, left = rank + used * each, left - used * each
+    return np.array(sorted(runs), np.int64).reshape(-1, 5), made
+
+
+def places(runs: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the place in it of pieces given by length and rank, from the runs of ``pack_counts``."""
+    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    order = np.argsort(lengths, kind="stable")
+    sizes, starts = np.unique(lengths[order], return_index=True)
+    for size, rows in zip(sizes.tolist(), np.split(order, starts[1:]), strict=True):
+        own = runs[slice(*np.searchsorted(runs[:, 0], [size, size + 1]))]
+        _, first_rank, first_bin, each, offset = own[np.searchsorted(own[:, 1], ranks[rows], "right") - 1].T
+        bins[rows] = first_bin + (ranks[rows] - first_rank) // each
+        offsets[rows] = offset + (ranks[rows] - first_rank) % each * size
+    return bins, offsets
+
+
+def fewest_bins(lengths: np.ndarray, capacity: int, counts: np.ndarray | None = None) -> int:
     """A lower bound on the bins that the lengths need, the best of several dual-feasible functions.
 
+    With ``counts``, each length (all different) occurs that often.
+
     With threshold ``t``, lengths over ``capacity - t`` count as a whole bin and
     those under ``t`` as nothing; with step ``k``, a length counts as the part of
     ``k`` that it surely takes. Each sum, rounded up, is a bound; so is the plain sum.
     """
-    sizes, counts = np.unique(lengths, return_counts=True)
+    sizes, counts = np.unique(lengths, return_counts=True) if counts is None else (lengths, counts)
     best = -(-int((sizes * counts).sum()) // capacity)
     thresholds = np.unique(np.minimum(sizes, capacity - sizes))
     for t in thresholds[(thresholds > 0) & (thresholds <= capacity // 2)]:
@@ -132,20 +172,6 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _packed(pieces: pd.DataFrame, capacity: int, partition: int, last: bool) -> pd.DataFrame:
-    """Pieces with their sequence, its certificate, and whether it is handed on."""
-    lengths = pieces["length"].to_numpy(np.int64)
-    bins, places = pack(lengths, capacity)
-    filled = np.bincount(bins, lengths).astype(np.int64)
-    certified = len(filled) == fewest_bins(lengths, capacity)
-    emptiest = np.argsort(filled, kind="stable")[:HANDED_ON]
-    loose = np.zeros(len(filled), bool)
-    loose[emptiest] = (filled[emptiest] < capacity) & (not last)
-    return pieces.assign(
-        sequence_id=(np.int64(partition) << 32) + bins, offset=places, certified=certified, loose=loose[bins]
-    )
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -157,19 +183,16 @@ def pack_documents(
     """One row per piece of a document: where it lies in the document and in which sequence.
 
     ``doc_id, piece, start, length, ids_crc32`` describe the piece,
-    ``sequence_id, offset`` its place, and ``certified`` tells that its sequence
-    was packed among provably as few as those pieces need. A document is its
+    ``sequence_id, offset`` its place, and ``certified`` tells that the table
+    provably needs as many sequences as it got. A document is its
     token ids and ``end_id``, so an empty or null text has one token. Only
     documents over ``capacity`` are cut. Rows with null or repeated ids are
     packed like any other. Other columns of ``docs`` play no part.
-
-    A partition's pieces (some 40 bytes each, no text) are held together, so
-    memory follows the size of an input partition.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, found = word_encoder(tokenizer_file), []
+        encoder, seen = word_encoder(tokenizer_file), np.zeros(capacity + 1, np.int64)
         for rows in batches:
             pieces = []
             for row, text in enumerate(rows["text"]):
@@ -179,30 +202,33 @@ def pack_documents(
                     pieces.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             part = pd.DataFrame(pieces, columns=["row", "piece", "start", "length", "ids_crc32"])
             part.insert(0, "doc_id", rows["doc_id"].to_numpy()[part.pop("row").to_numpy(int)])
-            found.append(part)
-        if found:
-            yield _packed(pd.concat(found, ignore_index=True), capacity, TaskContext.get().partitionId(), False)
+            lengths = part["length"].to_numpy(np.int64)
+            ranks = seen[lengths] + part.groupby("length").cumcount().to_numpy(np.int64)
+            seen += np.bincount(lengths, minlength=capacity + 1)
+            yield part.assign(part=TaskContext.get().partitionId(), rank=ranks)
 
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
-    packed = stored(texts.mapInPandas(cut, PACKED), "packed")
-    final = packed.where("not loose")
-    first, made = 0, (packed.agg(F.max(F.shiftright("sequence_id", 32))).first()[0] or 0) + 1
-    while made:
-        groups = -(-made // TOGETHER)
-        together = F.floor((F.shiftright("sequence_id", 32) - first) / TOGETHER)
-        packed = stored(
-            packed.where("loose")
-            .groupBy(together.alias("together"))
-            .applyInPandas(_packing_again(capacity, first + made, groups == 1), PACKED),
-            "packed-again",
+    pieces = stored(texts.mapInPandas(cut, PIECES), "pieces")
+    by_part = pieces.groupBy("length", "part").count()
+    # At most one row for each length up to the capacity.
+    counted = by_part.groupBy("length").agg(F.sum("count").alias("count")).orderBy("length").collect()
+    lengths, counts = np.array([(r["length"], r["count"]) for r in counted], np.int64).reshape(-1, 2).T
+    runs, made = pack_counts(lengths, counts, capacity)
+    shared = docs.sparkSession.sparkContext.broadcast(runs)
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        bins, offsets = places(shared.value, length.to_numpy(np.int64), rank.to_numpy(np.int64))
+        return pd.DataFrame({"sequence_id": bins, "offset": offsets})
+
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_part.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    return (
+        pieces.join(earlier, ["length", "part"])
+        .withColumn("place", place("length", F.col("rank") + F.col("earlier")))
+        .select(
+            F.col("doc_id").cast(docs.schema[id_col].dataType).alias("doc_id"),
+            *("piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"),
+            F.lit(made == fewest_bins(lengths, capacity, counts)).alias("certified"),
         )
-        final = final.union(packed.where("not loose"))
-        first, made = first + made, groups if groups > 1 else 0
-    return final.drop("loose").withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
-
-
-def _packing_again(capacity: int, first: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def again(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        return _packed(pieces, capacity, first + int(key[0]), last)
-
-    return again
+    )
