@@ -23,24 +23,29 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice; all words of ``key`` must be there, in a row. ``exact`` ones are all key."""
+    """A licence notice; all words of ``key`` must be there, in a row. ``exact`` ones are all key.
+
+    The key tells the licence by itself, unless other licences have it too. Then ``sure``
+    is a longer part of the notice that does; without it, most words must be in place.
+    """
 
     label: str
     text: str
     key: str = ""
+    sure: str = ""
     words: tuple[str, ...] = field(init=False)
-    key_at: int = field(init=False)
 
     def __post_init__(self) -> None:
-        words, key = self.text.split(), (self.key or self.text).split()
-        object.__setattr__(self, "words", tuple(words))
-        object.__setattr__(
-            self, "key_at", next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        )
+        object.__setattr__(self, "words", tuple(self.text.split()))
+
+    def places_of(self, phrase: str) -> range:
+        part = tuple(phrase.split())
+        at = next(i for i in range(len(self.words)) if self.words[i : i + len(part)] == part)
+        return range(at, at + len(part))
 
     @property
     def key_places(self) -> range:
-        return range(self.key_at, self.key_at + len((self.key or self.text).split()))
+        return self.places_of(self.key or self.text)
 
     @property
     def exact(self) -> bool:
@@ -57,6 +62,8 @@ NOTICES = (
         "permission is hereby granted free of charge to any person obtaining a copy of this software"
         " and associated documentation files the software to deal in the software without restriction",
         "permission is hereby granted free of charge",
+        # Other licences go on with "person or organization" or "a copy of the font software".
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ),
     Notice(
         "bsd",
@@ -102,7 +109,7 @@ NOTICES = (
     Notice("all-rights-reserved", "all rights reserved"),
 )
 
-#: The share of a notice's words that must be in place, beside its key phrase.
+#: The share of a notice's words that must be in place if its key phrase leaves the licence open.
 _LEAST_SHARE = 0.6
 
 
@@ -140,9 +147,9 @@ def find_licenses(docs: DataFrame, text_col: str = "text", prefix: str = "licens
 
     A match has its ``label``, the word where the notice starts (from 0; below 0
     if its beginning is cut off), whether the notice is ``exact``, and its ``score`` from 0 to 1. Exact
-    phrases are found at every place. Other notices need their key phrase, their
-    two rarest words and ``_LEAST_SHARE`` of all words in place. Null and empty texts have
-    no words and no matches. Columns of these names are replaced.
+    phrases are found at every place. Other notices need their key phrase; the score
+    is the share of all their words in place. Only where other licences have the same key phrase
+    must more of the notice be there. Null and empty texts have no words and no matches. Columns of these names are replaced.
     """
     rare = rarity(docs, text_col)
     words, first = F.col(f"{prefix}words"), F.when(F.col(f"{prefix}words")[0] == "", 1).otherwise(0)
@@ -179,8 +186,13 @@ def _match(words: Column, hit: Column, first: Column, notice: Notice, at: int, s
     for i in notice.key_places:
         in_place = in_place & there(i)
     share = sum((there(i).cast("double") for i in range(len(notice.words))), F.lit(0.0)) / len(notice.words)
+    if notice.sure:
+        sure = F.lit(True)
+        for i in notice.places_of(notice.sure):
+            sure = sure & there(i)
+        in_place = in_place & (sure | (share >= _LEAST_SHARE))
     return F.when(
-        (hit["word"] == notice.words[at]) & in_place & (F.lit(notice.exact) | (share >= _LEAST_SHARE)),
+        (hit["word"] == notice.words[at]) & in_place,
         F.struct(
             F.lit(notice.label).alias("label"),
             (begin - first).alias("start"),
