@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes that a filter sees, bytes from one place to the next, numbers per byte, filters, places in half a chunk.
 WIDTH, STRIDE, DEPTH, FILTERS, HALF = 12, 3, 6, 32, 64
 #: Bytes scored at once.
 _AT_ONCE = 300_000
+#: Parts of a long text that are learnt from.
+_PARTS = 10
 
 
 @dataclass
@@ -159,6 +161,13 @@ def _slopes(network: Network, texts: list[bytes], good: np.ndarray, weight: np.n
     }
 
 
+def _spread_parts(text: Column, most_bytes: int) -> Column:
+    """A text of at most ``most_bytes`` bytes as it is; of a longer one, parts from its start to its end."""
+    size, length = most_bytes // _PARTS, F.octet_length(text)
+    starts = [F.floor((length - size) * i / (_PARTS - 1)).cast("int") + 1 for i in range(_PARTS)]
+    return F.when(length <= most_bytes, text).otherwise(F.concat(*[F.substring(text, at, size) for at in starts]))
+
+
 def learn_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -168,28 +177,34 @@ def learn_quality(
     most_texts: int = 3000,
     most_bytes: int = 20_000,
 ) -> Network:
-    """Train on at most ``most_texts`` labelled texts of at most ``most_bytes`` bytes, half of each label.
+    """Train on at most ``most_texts`` labelled texts, half of each label.
 
+    Of texts over ``most_bytes`` bytes, parts spread over the whole text are read, as many bytes together.
     The sample is by a hash of the id, so it is the same for the same tables.
     Rows with a null id or label don't count; of an id that occurs repeatedly,
-    one row does.
+    one row does. A null text is read as an empty one. Where a label occurs but no
+    document has it, nothing can be learnt, which is an error unless there are no documents.
     """
-    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where(
+    given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where(
         "id is not null and good in (0, 1)"
     )
+    marked = given.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
     chosen = marked.where("false")
     for good in (0, 1):
         chosen = chosen.union(
             marked.where(F.col("good") == good).orderBy(F.xxhash64("id"), "id").limit(most_texts // 2)
         )
     rows = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-        .where(F.octet_length("text") <= most_bytes)
+        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
         .join(F.broadcast(chosen.dropDuplicates(["id"])), "id")
+        .select("id", "good", _spread_parts(F.col("text"), most_bytes).alias("text"))
         .orderBy("id", "text")
         .limit(most_texts)
         .collect()
     )
+    found = {row["good"] for row in rows}
+    if len(found) < 2 and given.select("good").distinct().count() > len(found) and not docs.isEmpty():
+        raise ValueError("no document has one of the labels, so quality cannot be learnt")
     return train([bytes(row["text"]) for row in rows], np.array([row["good"] for row in rows]))
 
 
