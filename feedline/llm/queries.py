@@ -14,12 +14,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.filter_audit import audit_filters
 from feedline.llm.license_scan import find_licenses
 from feedline.llm.near_duplicates import Likeness, near_duplicate_groups
 from feedline.llm.piece_codec import decode_ids, encode_texts
 from feedline.llm.quality_network import learn_quality, score_quality
 from feedline.llm.quality_rules import fails, judge
 from feedline.llm.secret_scan import ALWAYS, find_secrets
+from feedline.llm.target_resampling import draw_like_target
+from feedline.llm.text_fingerprints import fingerprint_edits
 from feedline.llm.token_counts import EDITS, apply_edits, count_tokens
 from feedline.llm.token_packing import pack_documents
 from feedline.llm.vector_duplicates import vector_groups
@@ -157,6 +160,23 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_groups(_table(spark, data_dir, "embeddings"), cosine=0.93)
 
 
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five in a hundred documents, drawn for their likeness to the benchmark texts, and every document's score."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = draw_like_target(documents, _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all orders."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, next to those of an edited copy and of the next document."""
+    return fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
 #: Mail addresses and telephone numbers.
 _CONTACTS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\(?\d[\d ().-]{7,}\d")
 
