@@ -13,22 +13,26 @@ by word (a word with the spaces before it), and frequent words are remembered.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.word_cache import WordCache, slices
+
 SPACE = "▁"
 #: In place of a piece: a character outside the vocabulary.
 _OTHER = -1
 _WORD = regex.compile(f"{SPACE}+[^{SPACE}]*")
-_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED = 500_000, 1_000_000, 40
+#: Pairs of pieces remembered, of about 100 bytes each.
+_CACHED_PAIRS = 300_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -38,22 +42,6 @@ def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("feedline-each-byte", _each_byte)
 
 
-class _Words(dict):
-    """Ids by word, without its first space mark; worked out when first asked for, emptied when full."""
-
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode(SPACE + word)
-        if len(word) <= _LONGEST_CACHED:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class PieceCodec:
     """Encodes texts to piece ids and decodes them, as the model's own library does.
 
@@ -88,7 +76,8 @@ class PieceCodec:
         self._bytes[model.unk_id()] = " ⁇ ".encode()
         for control in (model.bos_id(), self.end):
             self._texts[control], self._bytes[control] = "", b""
-        self._words = _Words(self._word_ids)
+        # Ids by word, without its first space mark.
+        self._words = WordCache(lambda word: self._word_ids(SPACE + word))
         self._pairs: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -205,3 +194,22 @@ def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", tex
             )
 
     return docs.withColumn(text_col, text(F.col(ids_col)))
+
+
+def round_trip(
+    docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` of the same rows in one pass, so that a task needs one Python worker."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = codec(model_file)
+        for part in slices(texts):
+            ids = [known.encode(text or "") for text in part]
+            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "decoded": map(known.decode, ids)})
+
+    result = both(F.col(text_col))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)]
+    return docs.select(*others, result.alias("_both")).select(
+        *others, F.col("_both.ids").alias(ids_col), F.col("_both.decoded").alias(decoded_col)
+    )

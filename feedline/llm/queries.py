@@ -8,22 +8,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.filter_audit import audit_filters
 from feedline.llm.license_scan import find_licenses
 from feedline.llm.near_duplicates import Likeness, near_duplicate_groups
-from feedline.llm.piece_codec import decode_ids, encode_texts
+from feedline.llm.piece_codec import round_trip
 from feedline.llm.quality_network import learn_quality, score_quality
 from feedline.llm.quality_rules import fails, judge
 from feedline.llm.secret_scan import ALWAYS, find_secrets
 from feedline.llm.target_resampling import draw_like_target
 from feedline.llm.text_fingerprints import fingerprint_edits
-from feedline.llm.token_counts import EDITS, apply_edits, count_tokens
+from feedline.llm.token_counts import Edit, count_edited_tokens
 from feedline.llm.token_packing import pack_documents
 from feedline.llm.vector_duplicates import vector_groups
 from feedline.llm.web_archive import header_field, read_archive, write_archive
@@ -42,8 +40,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to piece ids and decoded again, as digests of both."""
     model = _tokenizer("piece_bpe_32k.model")
     texts = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(texts, model), model)
-    return decoded.select(
+    return round_trip(texts, model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"),
@@ -177,32 +174,25 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_edits(_table(spark, data_dir, "documents"))
 
 
-#: Mail addresses and telephone numbers.
-_CONTACTS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\(?\d[\d ().-]{7,}\d")
+#: Mail addresses and telephone numbers. An address starts where its first word does, so that no
+#: place within a long word is tried again.
+_CONTACTS = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+|\+?\(?\d[\d ().-]{7,}\d")
 
 
-def _masked_contacts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield batch.map(
-            lambda text: [
-                {"start": m.start(), "end": m.end(), "text": "[contact]"} for m in _CONTACTS.finditer(text or "")
-            ],
-            na_action=None,
-        )
+def mask_contacts(text: str) -> list[Edit]:
+    """Edits that put ``[contact]`` in place of each mail address and telephone number."""
+    return [(m.start(), m.end(), "[contact]") for m in _CONTACTS.finditer(text)]
 
 
 def token_counts_without_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and what is left once mail addresses and telephone numbers are masked."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
     texts = _table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = count_tokens(texts, ranks).withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("long"))
-    masks = F.pandas_udf(_masked_contacts, EDITS)(F.col("text"))
-    edited = apply_edits(counted.withColumn("edits", masks), ranks)
-    return edited.select(
+    counted = count_edited_tokens(texts, _tokenizer("byte_bpe_50k.tiktoken"), mask_contacts)
+    return counted.select(
         "doc_id",
-        "n_tokens",
-        F.size("edits").cast("long").alias("n_masked"),
-        F.col("token_tree.tokens")[1].cast("long").alias("n_tokens_masked"),
-        F.length("text").cast("long").alias("n_characters_masked"),
+        F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("edits").cast("long").alias("n_masked"),
+        F.col("edited_tokens").cast("long").alias("n_tokens_masked"),
+        F.length("edited_text").cast("long").alias("n_characters_masked"),
         F.col("encoded_characters").cast("long").alias("n_characters_encoded"),
     )

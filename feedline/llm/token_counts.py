@@ -10,7 +10,7 @@ in step with an old leaf again; then only the sums above those leaves change.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,34 +20,29 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.word_cache import WordCache, slices
+
 #: How byte-level vocabularies of this family split a text.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pre-tokens in a leaf.
 LEAF = 64
 #: Whether a pre-token ends somewhere depends on at most this many characters from there on.
 _AHEAD = 2
-_CACHED_WORDS = 1_000_000
 
 TREE = "characters array<int>, tokens array<int>"
 EDITS = "array<struct<start:int,end:int,text:string>>"
 
 
-class TokenCounter(dict):
-    """Tokens by pre-token; worked out when first asked for, emptied when full."""
+class TokenCounter(WordCache):
+    """Tokens by pre-token."""
 
     def __init__(self, ranks_file: str):
-        super().__init__()
+        super().__init__(lambda word: len(self._encoding.encode_ordinary(word)))
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("counter", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pattern = regex.compile(PATTERN)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = count = len(self._encoding.encode_ordinary(word))
-        return count
-
     def leaves(self, words: list[str]) -> list[tuple[int, int]]:
         """Characters and tokens of each stretch of ``LEAF`` pre-tokens."""
         stretches = [words[at : at + LEAF] for at in range(0, len(words), LEAF)]
@@ -125,6 +120,21 @@ class TokenTree:
         return edited, at - begin
 
 
+Edit = tuple[int, int, str]
+
+
+def make_edits(tree: TokenTree, text: str, edits: list[Edit], counter: TokenCounter) -> tuple[str, int]:
+    """The text after edits ``(start, end, new text)``, whose places are those in the text as it was; ``tree`` follows.
+
+    The number tells how many characters were encoded.
+    """
+    encoded = 0
+    for start, end, new in sorted(edits, key=lambda edit: -edit[0]):
+        text, more = tree.edit(text, start, end, new, counter)
+        encoded += more
+    return text, encoded
+
+
 def count_tokens(docs: DataFrame, ranks_file: str, text_col: str = "text", tree_col: str = "token_tree") -> DataFrame:
     """``docs`` with the segment tree of each whole text; ``tokens[1]`` of it is the text's count.
 
@@ -166,20 +176,54 @@ def apply_edits(
             ):
                 tree, encoded = TokenTree(list(characters), list(tokens)), 0
                 if text is not None and changes is not None:
-                    for change in sorted(changes, key=lambda c: -c["start"]):
-                        text, more = tree.edit(text, change["start"], change["end"], change["text"] or "", counter)
-                        encoded += more
+                    places = [(change["start"], change["end"], change["text"] or "") for change in changes]
+                    text, encoded = make_edits(tree, text, places, counter)
                 rows.append((text, tree.characters, tree.tokens, encoded))
             yield pd.DataFrame(rows, columns=["text", "characters", "tokens", "encoded"])
 
     result = F.pandas_udf(
         edited, "text string, characters array<int>, tokens array<int>, encoded int"
     )(F.col(text_col), F.col(tree_col), F.col(edits_col))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, tree_col, encoded_col)]
     done = F.col("_edited")
-    return (
-        docs.withColumn("_edited", result)
-        .withColumn(text_col, done["text"])
-        .withColumn(tree_col, F.struct(done["characters"].alias("characters"), done["tokens"].alias("tokens")))
-        .withColumn(encoded_col, done["encoded"])
-        .drop("_edited")
+    return docs.select(*others, result.alias("_edited")).select(
+        *others,
+        done["text"].alias(text_col),
+        F.struct(done["characters"].alias("characters"), done["tokens"].alias("tokens")).alias(tree_col),
+        done["encoded"].alias(encoded_col),
     )
+
+
+COUNTED = (
+    "tokens int, edits int, edited_text string, edited_tokens int, encoded_characters int, "
+    "token_tree struct<characters:array<int>,tokens:array<int>>"
+)
+
+
+def count_edited_tokens(
+    docs: DataFrame, ranks_file: str, find_edits: Callable[[str], list[Edit]], text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with ``COUNTED``: its tokens before and after the edits that ``find_edits`` gives for each text.
+
+    One pass builds the segment tree, finds the edits and makes them, so that a task
+    needs one Python worker. Edits are ``(start, end, new text)`` and must not overlap. A null text
+    counts as an empty one. Columns of ``docs`` with the names of new ones are replaced.
+    """
+
+    @F.pandas_udf(COUNTED)
+    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        counter = token_counter(ranks_file)
+        for part in slices(texts):
+            rows = []
+            for text in part:
+                text = text or ""
+                tree = TokenTree.of(counter.leaves(counter.pattern.findall(text)))
+                tokens, edits = tree.tokens[1], find_edits(text)
+                text, encoded = make_edits(tree, text, edits, counter)
+                sums = {"characters": tree.characters, "tokens": tree.tokens}
+                rows.append((tokens, len(edits), text, tree.tokens[1], encoded, sums))
+            yield pd.DataFrame(rows, columns=names)
+
+    names = ["tokens", "edits", "edited_text", "edited_tokens", "encoded_characters", "token_tree"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    return docs.select(*others, counted(F.col(text_col)).alias("_counted")).select(*others, "_counted.*")
