@@ -7,6 +7,8 @@ same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def drop_trailing(text: Column | str, separator: str) -> Column:
     return F.rtrim(_col(text), F.lit(separator))
 
 
+def split_all(text: Column | str, separator: str) -> Column:
+    """Split on the one-character ``separator`` keeping every empty field; empty text is one empty field."""
+    return F.split(_col(text), separator if separator.isalnum() else "\\" + separator, -1)
+
+
 def split_fields(text: Column | str, separator: str) -> Column:
     """Split on ``separator`` keeping inner empty fields and dropping trailing ones.
 
@@ -42,11 +49,10 @@ def split_fields(text: Column | str, separator: str) -> Column:
     array. The separator must be a single character.
     """
     trimmed = drop_trailing(text, separator)
-    pattern = "\\" + separator if not separator.isalnum() else separator
     return (
         F.when(trimmed.isNull(), F.lit(None))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, pattern, -1))
+        .otherwise(split_all(trimmed, separator))
     )
 
 
@@ -70,3 +76,13 @@ def int_or_zero(text: Column | str) -> Column:
     """Like ``int_strict`` but empty text gives 0."""
     c = _col(text)
     return F.when(c == "", F.lit(0)).otherwise(int_strict(c))
+
+
+def ascii_upper(text: Column | str) -> Column:
+    """ASCII letters in upper case; all other characters stay."""
+    return F.translate(_col(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def scheme(text: Column | str) -> Column:
+    """The scheme that a spelling such as ``cir`` or ``CIR `` stands for; NULL stays NULL."""
+    return ascii_upper(F.trim(_col(text)))

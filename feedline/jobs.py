@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.plans import files, ingest, stored, topic
+from feedline.plans import companies, files, ingest, stored, topic, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,4 +23,6 @@ JOBS: dict[str, Job] = {
     **_public(topic),
     **_public(files),
     **_public(ingest),
+    **_public(companies),
+    **_public(upkeep),
 }

@@ -66,11 +66,11 @@ def decode_payloads(
 
 
 def split_lines(
-    df: DataFrame, layout: L.RecordLayout, line: str = LINE, metrics_name: str | None = None
+    df: DataFrame, layout: L.RecordLayout, line: str = LINE, metrics_name: str | None = None, split=X.split_fields
 ) -> DataFrame:
     """Add ``fields`` (split, after quote removal when the layout asks) and ``n_fields``."""
     text = X.strip_quotes(line) if layout.strip_quotes else F.col(line)
-    with_fields = df.withColumn(FIELDS, X.split_fields(text, layout.separator))
+    with_fields = df.withColumn(FIELDS, split(text, layout.separator))
     split = with_fields.withColumn(N_FIELDS, F.size(FIELDS).cast("int"))
     return split.observe(
         metrics_name or _metrics_name(f"{layout.name}_split"),
@@ -166,6 +166,24 @@ def parse_lines(
     return type_fields(split, layout, keep, metrics_name)
 
 
+def parse_rejected(messages: DataFrame, layout: L.RecordLayout, keep: Sequence[str]) -> DataFrame:
+    """Rejected messages parsed once more with two faults forgiven; columns as in ``parse_messages``.
+
+    A payload that was sent as plain text instead of a JSON string is taken as the line
+    itself, if it has no backslash, which could be an escape. Empty last fields count as fields.
+    """
+    text = F.col("value").cast("string")
+    plain = F.when((F.col(STATUS) == J.BAD_JSON) & F.is_valid_utf8(text) & ~text.contains("\\"), text)
+    with_value = [*keep, *([] if "value" in keep else ["value"])]
+    decoded = decode_payloads(messages, layout, with_value).withColumn("_plain", plain)
+    lines = decoded.select(
+        *keep,
+        F.when(F.col("_plain").isNotNull(), F.lit(J.OK)).otherwise(F.col(STATUS)).alias(STATUS),
+        F.coalesce("_plain", LINE).alias(LINE),
+    )
+    return type_fields(split_lines(lines, layout, split=X.split_all), layout, keep)
+
+
 def accepted(parsed: DataFrame, layout: L.RecordLayout, keep: Sequence[str] = ()) -> DataFrame:
     """Accepted records: ``keep`` columns then the layout columns."""
     return parsed.filter(F.col(REASON).isNull()).select(*keep, *layout.columns)

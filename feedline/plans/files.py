@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedline import layouts as L
 from feedline.functions import json_codec as J
@@ -29,16 +28,6 @@ JOB_NAMES = (
 
 LINE_POSITION = ["file_name", "line_no"]
 
-LINE_REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
 def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.data_lines(read_table(spark, data_dir, "approval_lines"))
 
@@ -101,7 +90,7 @@ def batch_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files straight into a stored table in one batch; the rows appended."""
     run = new_run_dir(spark, "batch_file_ingest")
     table = ParquetTable(f"{run}/approvals", L.APPROVAL_SCHEMA, (table_path(data_dir, "approvals"),))
-    rejects = ParquetTable(f"{run}/line_rejects", LINE_REJECT_SCHEMA)
+    rejects = ParquetTable(f"{run}/line_rejects", FS.LINE_REJECT_SCHEMA)
     load_lines(_data_lines(spark, data_dir), table, rejects, "files")
     return table.read_appended(spark)
 

@@ -20,6 +20,7 @@ from feedline.sources import files as FS
 from feedline.sources.tables import ParquetTable, table_path
 from feedline.sources.topic import FileTopic
 from feedline.streaming import live_reports as LR
+from feedline.streaming.company_directory import CompanyDirectory
 from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, outcome_table, reject_table
 from feedline.workspace import checkpoint_root, new_run_dir
 
@@ -42,6 +43,7 @@ JOB_NAMES = (
     "streaming_year_report",
     "streaming_reject_counts",
     "streaming_hourly_ingest_counts",
+    "company_directory_stream",
 )
 
 
@@ -302,6 +304,13 @@ def streaming_hourly_ingest_counts(spark: SparkSession, data_dir: str) -> DataFr
     return _live(spark, data_dir, "streaming_hourly_ingest_counts", LR.hourly_counts)
 
 
+def company_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest name, activity and place, kept up to date while the approval topic streams in."""
+    run = new_run_dir(spark, "company_directory_stream")
+    directory = CompanyDirectory(approval_topic(data_dir), f"{run}/companies", f"{run}/checkpoint")
+    directory.run(spark)
+    return directory.read(spark)
+
 
 # The same results stated in SQL over views named after the tables.
 _COLS = ", ".join(L.APPROVAL_COLUMNS)
@@ -358,3 +367,17 @@ STREAMING_HOURLY_INGEST_COUNTS_SQL = (
     + "SELECT date_trunc('hour', \"timestamp\") AS hour_start, COUNT(*) FILTER (WHERE reason IS NULL) AS accepted, "
     "COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM parsed GROUP BY 1"
 )
+COMPANY_DIRECTORY_STREAM_SQL = (
+    Q.APPROVAL_PARSE_CTE
+    + f"""
+, numbered AS (
+  SELECT *, count(*) OVER (PARTITION BY numero_siren) AS messages,
+    row_number() OVER (PARTITION BY numero_siren
+                       ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS place
+  FROM (SELECT {Q.APPROVAL_FIELDS}, topic, "partition", "offset", "timestamp" FROM parsed WHERE reason IS NULL) a
+  WHERE numero_siren <> 0
+)
+SELECT numero_siren, designation, sigle, activite, code_postal, ville, departement, pays, "timestamp", messages
+FROM numbered WHERE place = 1
+"""
+)

@@ -23,6 +23,25 @@ from pyspark.sql.window import Window
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+#: Where a line stands, and its text.
+LINE_COLUMNS = ("file_name", "line_no", "line")
+LINE_REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+#: A line as a text source reads it, with the file and the split of the file that it comes from.
+FILE_LINE = (
+    "_metadata.file_path as _path",
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
+    "_metadata.file_block_start as _split",
+    "value as line",
+)
+
 
 def strip_final_cr(line: Column | str) -> Column:
     """Remove one final carriage return."""
@@ -43,20 +62,19 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Lines end at ``\\n``; a carriage return before it stays in the line (see
     ``data_lines``). A byte-order mark at the very start of a file is dropped
     by the line reader, so a header line comes back without it.
+    """
+    return number_lines(spark.read.option("lineSep", "\n").text(path).selectExpr(*FILE_LINE))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``LINE_COLUMNS`` of lines read as ``FILE_LINE``, also those of a stream's batch.
 
     Line numbers are exact and need no sort: a file split keeps its lines in
     order, so a line's number is its place within its split plus the lines of
     the file's earlier splits, taken from a small summary with one row per
     split.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    tagged = lines.withColumn("_pos", F.monotonically_increasing_id())
     splits = tagged.groupBy("_path", "_split").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )

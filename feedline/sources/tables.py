@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table of either kind: one that writes were appended to, or plain Parquet files.
+
+    Of the first kind, only rows of complete writes count (see ``ParquetTable``).
+    """
+    try:
+        plain = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):  # no write has got as far as a file
+            raise
+        return ParquetTable(path, schema).read(spark)
+    return ParquetTable(path, schema).read(spark) if BATCH_COLUMN in plain.columns else plain
+
+
 @dataclass
 class ParquetTable:
     """A table stored as Parquet: earlier snapshots plus an append folder."""
@@ -153,14 +168,26 @@ class ParquetTable:
                 return False
             raise
 
+    def newest_batch(self, spark: SparkSession) -> str | None:
+        """The greatest key of a complete batch, or None before the first one.
+
+        Keys are taken from the names of the markers, none of which is opened.
+        """
+        try:
+            markers = spark.read.schema(_MARKER_SCHEMA).parquet(f"{self.path}/{MARKERS}").inputFiles()
+        except Exception as exc:
+            if _missing(exc):
+                return None
+            raise
+        return max((marker.rpartition(f"/{BATCH_COLUMN}=")[2].split("/")[0] for marker in markers), default=None)
+
     def read_newest(self, spark: SparkSession) -> DataFrame:
-        """The rows of the write that was completed last, empty before the first one."""
-        markers = self.complete_writes(spark)
-        newest = markers and markers.orderBy(F.desc("finished_ns")).first()
-        if not newest:
+        """The rows of the batch with the greatest key, empty before the first one."""
+        key = self.newest_batch(spark)
+        if key is None:
             return spark.createDataFrame([], self.schema)
-        folder = self._folder(newest[BATCH_COLUMN], newest[WRITE_COLUMN])
-        return spark.read.schema(self.schema).parquet(folder)
+        marker = spark.read.parquet(f"{self.path}/{MARKERS}/{BATCH_COLUMN}={key}").orderBy(F.desc("finished_ns")).first()
+        return spark.read.schema(self.schema).parquet(self._folder(key, marker[WRITE_COLUMN]))
 
     def _folder(self, batch_key: str, write: str) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_key}/{WRITE_COLUMN}={write}"

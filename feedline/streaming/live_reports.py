@@ -4,7 +4,8 @@ A live report is a streaming aggregation over the parsed messages. Its
 state lives in Spark's checkpointed state store, so it survives restarts
 and executor loss. After every micro-batch the complete result (one row per
 group, so bounded by the number of groups, not by the data) is appended as a
-new epoch partition of a Parquet folder; ``latest`` reads the newest one.
+new epoch partition of a Parquet folder; ``latest`` reads the newest one. Epochs
+are numbered by the checkpoint, so an output folder belongs to one checkpoint.
 Earlier epochs stay as a small history (one row per group each); nothing is
 removed.
 
@@ -29,6 +30,7 @@ from feedline.operators import reports as R
 from feedline.operators.partitioning import spread_stream
 from feedline.sources.tables import ParquetTable
 from feedline.sources.topic import StartingOffsets, kept_start
+from feedline.streaming.batches import AVAILABLE_NOW, finish, start_batches
 
 
 def accepted_report(report: R.Report) -> Callable[[DataFrame], DataFrame]:
@@ -87,23 +89,11 @@ class LiveReport:
         parsed = P.parse_messages(stream, L.APPROVALS, ("timestamp",), "live_report_records")
         result = self.build(parsed)
         self._schema = result.schema
-        writer = (
-            result.writeStream.outputMode("complete")
-            .foreachBatch(self._write)
-            .option("checkpointLocation", self.checkpoint)
-        )
-        if trigger == "available_now":
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=trigger)
-        return writer.start()
+        return start_batches(result, self._write, self.checkpoint, trigger, "complete")
 
     def drain(self, spark: SparkSession) -> DataFrame:
         """Process every available message, stop, and return the final result."""
-        query = self.start(spark, "available_now")
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        finish(self.start(spark, AVAILABLE_NOW))
         return self.latest(spark)
 
     def latest(self, spark: SparkSession) -> DataFrame:
