@@ -9,6 +9,9 @@
     python -m feedline ingest (--topic-path DIR | --kafka SERVERS) --topic NAME [--layout approvals|guests]
         (--parquet PATH | --jdbc-url URL --jdbc-table NAME [--jdbc-option k=v ...])
         --rejects PATH --checkpoint PATH [--start earliest|latest] [--every "10 seconds" [--wait SECONDS]]
+        [--export-root DIR [--sql name=SELECT ...]]
+    python -m feedline load FOLDER (--parquet PATH | --jdbc-url URL --jdbc-table NAME [--jdbc-option k=v ...])
+        --rejects PATH --loaded PATH --checkpoint PATH
 
 ``--data-dir`` names the folder holding the input tables (``<name>.parquet``).
 Jobs that write (ingest, exports) do so under ``spark.checkpoint.dir``.
@@ -24,6 +27,9 @@ each result and exports it as ``result<N><yyyyMMdd_HHmmss>.csv`` under
 to a topic. ``ingest`` appends a topic's records to a lasting table and keeps the
 rejected ones. It reads what the topic holds and stops, or with ``--every`` goes
 on at that interval; started again with its checkpoint, it resumes where it was.
+With ``--export-root``, reports over the updated table follow, as by ``report``.
+``load`` appends the records of the export files that arrived in a folder since its
+last run, and lists every file in the table ``--loaded``.
 A topic is a Kafka topic or a folder of Parquet files with Kafka's columns.
 """
 
@@ -32,6 +38,9 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 from feedline import layouts
 from feedline.jobs import JOBS
 from feedline.operators.reports import CONFIGURED_REPORT_SQL
@@ -39,8 +48,9 @@ from feedline.plans.files import publish_lines
 from feedline.plans.ingest import run_named_reports
 from feedline.session import build_session
 from feedline.sources.files import data_lines, read_export_files
-from feedline.sources.tables import JdbcTable, ParquetTable
+from feedline.sources.tables import JdbcTable, ParquetTable, read_stored
 from feedline.sources.topic import FileTopic, KafkaTopic
+from feedline.streaming.file_loads import FileLoads, line_reject_table, loaded_table
 from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, reject_table
 
 LAYOUTS = {
@@ -69,6 +79,16 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--kafka-option", action="append", default=[], help="reader option key=value")
 
 
+def _table(args: argparse.Namespace, schema: StructType) -> ParquetTable | JdbcTable:
+    if args.parquet:
+        return ParquetTable(args.parquet, schema)
+    return JdbcTable(args.jdbc_url, args.jdbc_table, _pairs(args.jdbc_option))
+
+
+def _report(spark: SparkSession, table: DataFrame, args: argparse.Namespace) -> None:
+    run_named_reports(spark, table, args.export_root, _pairs(args.sql) or CONFIGURED_REPORT_SQL)
+
+
 def _topic(args: argparse.Namespace) -> FileTopic | KafkaTopic:
     if args.topic_path:
         return FileTopic(args.topic_path, args.topic)
@@ -88,8 +108,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     rep = sub.add_parser("report", help="run named SQL reports over a stored table")
     _add_table(rep)
+    rep.add_argument("--layout", choices=sorted(LAYOUTS), default="approvals")
     rep.add_argument("--export-root", required=True)
-    rep.add_argument("--sql", action="append", default=[], help="name=SQL text over view dataset")
     pub = sub.add_parser("publish", help="send the lines of export files to a topic")
     pub.add_argument("files")
     _add_topic(pub)
@@ -102,7 +122,16 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--start", choices=["earliest", "latest"], default="earliest")
     ing.add_argument("--every", default=AVAILABLE_NOW, help="interval between batches, such as '10 seconds'")
     ing.add_argument("--wait", type=float, help="stop after this many seconds")
-    for command in (rep, pub, ing):
+    ing.add_argument("--export-root", help="then run the reports and export them here")
+    for command in (rep, ing):
+        command.add_argument("--sql", action="append", default=[], help="name=SQL text over view dataset")
+    load = sub.add_parser("load", help="append the records of new export files to a lasting table")
+    load.add_argument("folder")
+    _add_table(load)
+    load.add_argument("--rejects", required=True, help="folder of the table of rejected lines")
+    load.add_argument("--loaded", required=True, help="folder of the table of loaded files")
+    load.add_argument("--checkpoint", required=True, help="folder that remembers loaded files")
+    for command in (rep, pub, ing, load):
         command.add_argument("--master")
         command.add_argument("--conf", action="append", default=[])
     args = parser.parse_args(argv)
@@ -118,12 +147,9 @@ def main(argv: list[str] | None = None) -> int:
     conf = _pairs(args.conf)
     if args.command == "report":
         spark = build_session("feedline-report", args.master, conf)
-        if args.parquet:
-            table = spark.read.parquet(args.parquet)
-        else:
-            table = JdbcTable(args.jdbc_url, args.jdbc_table, _pairs(args.jdbc_option)).read(spark)
-        queries = _pairs(args.sql) or CONFIGURED_REPORT_SQL
-        run_named_reports(spark, table, args.export_root, queries)
+        schema = LAYOUTS[args.layout][1]
+        table = read_stored(spark, args.parquet, schema) if args.parquet else _table(args, schema).read(spark)
+        _report(spark, table, args)
         return 0
     if args.command == "publish":
         spark = build_session("feedline-publish", args.master, conf)
@@ -132,12 +158,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         spark = build_session("feedline-ingest", args.master, conf)
         layout, schema = LAYOUTS[args.layout]
-        if args.parquet:
-            table = ParquetTable(args.parquet, schema)
-        else:
-            table = JdbcTable(args.jdbc_url, args.jdbc_table, _pairs(args.jdbc_option))
+        table = _table(args, schema)
         job = Ingest(_topic(args), layout, table, reject_table(args.rejects), args.checkpoint, args.layout)
         job.run(spark, args.every, args.wait, args.start)
+        if args.export_root:
+            _report(spark, table.read(spark), args)
+        return 0
+    if args.command == "load":
+        spark = build_session("feedline-load", args.master, conf)
+        table, rejects = _table(args, layouts.APPROVAL_SCHEMA), line_reject_table(args.rejects)
+        FileLoads(args.folder, table, rejects, loaded_table(args.loaded), args.checkpoint).run(spark)
         return 0
 
     spark = build_session(f"feedline-{args.job}", args.master, conf)

@@ -67,25 +67,30 @@ def header_messages(messages: DataFrame, first_field: str = "dispositif", separa
     return decoded.filter(F.lower(first) == first_field.lower()).select(*place)
 
 
-def late_messages(messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Messages whose timestamp is earlier than that of some lower offset in their partition.
+def with_clock(messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Messages with ``clock``: the greatest timestamp in their partition up to and including their offset.
 
-    For each message, m is the greatest timestamp among lower offsets of the
-    same topic partition; a message is late when its timestamp is strictly
-    earlier than m, and ``behind_seconds`` is the difference. The running
-    maximum is computed inside offset buckets and combined with the maximum
-    of all earlier buckets.
+    The running maximum is computed inside offset buckets and combined with the
+    maximum of all earlier buckets.
     """
-    m = messages.select(*_PART, "offset", "timestamp").withColumn("_bucket", _bucket(bucket_width))
+    m = messages.withColumn("_bucket", _bucket(bucket_width))
     per_bucket = m.groupBy(*_PART, "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
     earlier = Window.partitionBy(*_PART).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*_PART, "_bucket", F.max("_bucket_max").over(earlier).alias("_prior_max"))
-    lower = Window.partitionBy(*_PART, "_bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    inside = m.withColumn("_inside_max", F.max("timestamp").over(lower))
-    joined = inside.join(prior, [*_PART, "_bucket"], "left")
-    ahead = F.greatest(F.col("_inside_max"), F.col("_prior_max"))
-    behind = (F.unix_micros(ahead) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000.0)
-    return joined.filter(F.col("timestamp") < ahead).select(
+    so_far = Window.partitionBy(*_PART, "_bucket").orderBy("offset")
+    inside = m.withColumn("_inside_max", F.max("timestamp").over(so_far))
+    clock = F.greatest("_inside_max", "_prior_max").alias("clock")
+    return inside.join(prior, [*_PART, "_bucket"], "left").select(*messages.columns, clock)
+
+
+def late_messages(messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Messages whose timestamp is earlier than that of some lower offset in their partition.
+
+    ``behind_seconds`` is how far the timestamp lies behind the greatest one before it.
+    """
+    m = with_clock(messages.select(*_PART, "offset", "timestamp"), bucket_width)
+    behind = (F.unix_micros("clock") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return m.where("timestamp < clock").select(
         *_PART, "offset", "timestamp", behind.cast("double").alias("behind_seconds")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from feedline.functions import json_codec as J
 from feedline.functions.text import scheme
+from feedline.plans import sql_rules as Q
 from feedline.sources import files as FS
 from feedline.sources.tables import read_table
 from feedline.workspace import checkpoint_root, new_run_dir
@@ -63,10 +64,9 @@ def company_approval_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval_periods(read_table(spark, data_dir, "approvals"))
 
 
-COMPANY_APPROVAL_PERIODS_SQL = """
+COMPANY_APPROVAL_PERIODS_SQL = f"""
 WITH years AS (
-  SELECT numero_siren,
-         translate(trim(dispositif, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS scheme,
+  SELECT numero_siren, {Q.SCHEME.format("dispositif")} AS scheme,
          debut_agrement::BIGINT AS s, CASE WHEN fin_agrement = 0 THEN 4294967296 ELSE fin_agrement END AS e
   FROM approvals WHERE numero_siren <> 0 AND debut_agrement <> 0
 ), ordered AS (

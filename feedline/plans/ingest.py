@@ -21,7 +21,9 @@ from feedline.sources.tables import ParquetTable, table_path
 from feedline.sources.topic import FileTopic
 from feedline.streaming import live_reports as LR
 from feedline.streaming.company_directory import CompanyDirectory
+from feedline.streaming.history import CLASSIFIED_SCHEMA, IncomingApprovals, approval_history
 from feedline.streaming.ingest import AVAILABLE_NOW, Ingest, outcome_table, reject_table
+from feedline.streaming.redeliveries import RedeliveryWatch
 from feedline.workspace import checkpoint_root, new_run_dir
 
 # The jobs this module offers, each a function of (spark, data_dir).
@@ -44,6 +46,8 @@ JOB_NAMES = (
     "streaming_reject_counts",
     "streaming_hourly_ingest_counts",
     "company_directory_stream",
+    "redelivered_messages_stream",
+    "classify_incoming_approvals",
 )
 
 
@@ -312,6 +316,25 @@ def company_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.read(spark)
 
 
+def redelivered_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose payload the same partition had within seven days before, found while the topic streams in."""
+    run = new_run_dir(spark, "redelivered_messages_stream")
+    watch = RedeliveryWatch(approval_topic(data_dir), f"{run}/watch", f"{run}/checkpoint")
+    watch.run(spark)
+    return watch.found.read(spark)
+
+
+def classify_incoming_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each approval that streams in is a company's first, a renewal, a return or already stored."""
+    run = new_run_dir(spark, "classify_incoming_approvals")
+    checkpoint_root(spark)
+    # Every batch reads the history, so it is worked out once.
+    history = approval_history(spark.read.parquet(table_path(data_dir, "approvals"))).checkpoint()
+    table = ParquetTable(f"{run}/classified", CLASSIFIED_SCHEMA)
+    IncomingApprovals(approval_topic(data_dir), history, table, f"{run}/checkpoint").run(spark)
+    return table.read(spark)
+
+
 # The same results stated in SQL over views named after the tables.
 _COLS = ", ".join(L.APPROVAL_COLUMNS)
 _ACCEPTED = f", acc AS (SELECT {Q.APPROVAL_FIELDS} FROM parsed WHERE reason IS NULL)\n"
@@ -381,3 +404,32 @@ SELECT numero_siren, designation, sigle, activite, code_postal, ville, departeme
 FROM numbered WHERE place = 1
 """
 )
+REDELIVERED_MESSAGES_STREAM_SQL = """
+WITH told AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS clock FROM approval_messages
+), sent AS (
+  SELECT *, lag("offset") OVER same AS previous_offset, lag(clock) OVER same AS previous_clock
+  FROM told WHERE value IS NOT NULL
+  WINDOW same AS (PARTITION BY topic, "partition", value ORDER BY "offset")
+)
+SELECT topic, "partition", "offset", "timestamp", previous_offset FROM sent WHERE clock - previous_clock <= INTERVAL 168 HOURS
+"""
+CLASSIFY_INCOMING_APPROVALS_SQL = (
+    Q.APPROVAL_PARSE_CTE
+    + f"""
+, held AS (
+  SELECT DISTINCT numero_siren AS n, {Q.SCHEME.format("dispositif")} AS s, debut_agrement AS d, fin_agrement AS f FROM approvals
+  WHERE numero_siren <> 0 AND debut_agrement <> 0 AND (fin_agrement = 0 OR fin_agrement >= debut_agrement)
+), acc AS (
+  SELECT topic, "partition", "offset", numero_siren, {Q.SCHEME.format("fields[1]")} AS scheme, debut_agrement, fin_agrement
+  FROM parsed WHERE reason IS NULL
+)
+SELECT topic, "partition", "offset", numero_siren, scheme,
+  CASE WHEN numero_siren = 0 OR debut_agrement = 0 THEN 'incomplete'
+       WHEN bool_or(d = debut_agrement AND f = fin_agrement) THEN 'stored'
+       WHEN bool_or(d < debut_agrement AND (f = 0 OR f >= debut_agrement - 1)) THEN 'renewal'
+       WHEN bool_or(d < debut_agrement) THEN 'return' ELSE 'first' END AS status
+FROM acc LEFT JOIN held ON n = numero_siren AND s = scheme
+GROUP BY topic, "partition", "offset", numero_siren, scheme, debut_agrement, fin_agrement
+"""
+)

@@ -112,3 +112,5 @@ LINE_PARSE_CTE = (
 """
 )
 
+# The scheme that a spelling stands for: outer spaces dropped, ASCII letters in upper case.
+SCHEME = "translate(trim({}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"

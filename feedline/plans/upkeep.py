@@ -126,16 +126,14 @@ def compare_export_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_approvals(read_table(spark, data_dir, "approvals"), P.accepted(parsed, L.APPROVALS))
 
 
-_SCHEME_SQL = "translate(trim({}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
-
 COMPARE_EXPORT_WITH_TABLE_SQL = (
     Q.LINE_PARSE_CTE
     + f"""
 , known AS (
-  SELECT numero_siren, {_SCHEME_SQL.format('dispositif')} AS scheme, debut_agrement, fin_agrement, 1 AS s, 0 AS e
+  SELECT numero_siren, {Q.SCHEME.format('dispositif')} AS scheme, debut_agrement, fin_agrement, 1 AS s, 0 AS e
   FROM approvals
   UNION ALL
-  SELECT numero_siren, {_SCHEME_SQL.format('fields[1]')}, debut_agrement, fin_agrement, 0, 1 FROM parsed WHERE reason IS NULL
+  SELECT numero_siren, {Q.SCHEME.format('fields[1]')}, debut_agrement, fin_agrement, 0, 1 FROM parsed WHERE reason IS NULL
 )
 SELECT numero_siren, scheme, debut_agrement, fin_agrement, sum(s)::BIGINT, sum(e)::BIGINT,
        CASE WHEN sum(s) = 0 THEN 'new' WHEN sum(e) = 0 THEN 'gone' ELSE 'kept' END AS status

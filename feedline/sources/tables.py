@@ -184,8 +184,10 @@ class ParquetTable:
     def read_newest(self, spark: SparkSession) -> DataFrame:
         """The rows of the batch with the greatest key, empty before the first one."""
         key = self.newest_batch(spark)
-        if key is None:
-            return spark.createDataFrame([], self.schema)
+        return spark.createDataFrame([], self.schema) if key is None else self.read_batch(spark, key)
+
+    def read_batch(self, spark: SparkSession, key: str) -> DataFrame:
+        """The rows of one complete batch."""
         marker = spark.read.parquet(f"{self.path}/{MARKERS}/{BATCH_COLUMN}={key}").orderBy(F.desc("finished_ns")).first()
         return spark.read.schema(self.schema).parquet(self._folder(key, marker[WRITE_COLUMN]))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 
 from feedline.__main__ import main
 from feedline.jobs import JOBS
@@ -49,3 +50,35 @@ def test_published_files_are_ingested_into_a_lasting_table(spark, scratch_dir):
         assert sorted(row[1] for row in stored.collect()) == sorted(seen)
         rejects = reject_table(f"{scratch_dir}/rejects").read(spark)
         assert [row["reason"] for row in rejects.collect()] == ["too_few_fields"] * (number + 1)
+
+
+def _exported(folder: str, name: str) -> int:
+    with open(glob.glob(f"{folder}/{name}*.csv/part-*.csv")[0], encoding="utf-8") as lines:
+        return int(lines.read().split("\n")[1])
+
+
+def test_reports_count_complete_writes_only(spark, scratch_dir):
+    count = ["--sql", "n=SELECT COUNT(*) AS n FROM dataset"]
+    table = ParquetTable(f"{scratch_dir}/table", APPROVAL_SCHEMA)
+    rows = spark.createDataFrame([[str(i)] * 8 + [2015, 0, i] + ["x"] * 21 for i in range(20)], APPROVAL_SCHEMA)
+    table.append(rows, "one")
+    rows.limit(10).write.parquet(table._folder("two", "cut-short"))  # a write without its marker
+    assert main(["report", "--parquet", table.path, "--export-root", f"{scratch_dir}/a", *count]) == 0
+    assert _exported(f"{scratch_dir}/a", "n") == 20
+
+    # The main job: what the topic holds joins the table, then the reports run.
+    _export_file(f"{scratch_dir}/export.csv", ["a", "b"])
+    topic = ["--topic-path", f"{scratch_dir}/topic", "--topic", "approvals"]
+    assert main(["publish", f"{scratch_dir}/export.csv", *topic]) == 0
+    folders = ["--parquet", table.path, "--rejects", f"{scratch_dir}/rejects", "--checkpoint", f"{scratch_dir}/checkpoint"]
+    assert main(["ingest", *topic, *folders, "--export-root", f"{scratch_dir}/b", *count]) == 0
+    assert _exported(f"{scratch_dir}/b", "n") == 22
+
+
+def test_load_command_takes_new_files_only(spark, scratch_dir):
+    folders = [f"--{name}={scratch_dir}/{name}" for name in ("parquet", "rejects", "loaded", "checkpoint")]
+    for number in range(2):
+        os.makedirs(f"{scratch_dir}/exports", exist_ok=True)
+        _export_file(f"{scratch_dir}/exports/{number}.csv", ["a", "b"])
+        assert main(["load", f"{scratch_dir}/exports", *folders]) == 0
+        assert ParquetTable(f"{scratch_dir}/parquet", APPROVAL_SCHEMA).read(spark).count() == 2 * (number + 1)
