@@ -6,11 +6,14 @@ indexed by the two rarest words of its key phrase. A text's words are looked up
 hit says where the notice would start, the second word must stand where the
 template has it from there, and so must the template's key phrase. The share of
 template words in their places is the score. Everything is built-in functions
-of Spark.
+of Spark. Templates and index are constants of the query, not parts of its plan, so
+hundreds of templates plan as fast as one.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from math import log
 
@@ -107,6 +110,89 @@ NOTICES = (
         "creative commons attribution sharealike",
     ),
     Notice("all-rights-reserved", "all rights reserved"),
+    Notice(
+        "apache-2",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+        "licensed under the apache license version 2 0",
+    ),
+    Notice(
+        "boost-1",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"
+        " and accompanying documentation covered by this license the software to use reproduce display distribute",
+        "obtaining a copy of the software and accompanying documentation covered by this license",
+    ),
+    Notice(
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors"
+        " be held liable for any damages arising from the use of this software",
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+    ),
+    Notice(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        "free and unencumbered software released into the public domain",
+    ),
+    Notice(
+        "epl",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        "terms of the eclipse public license",
+    ),
+    Notice(
+        "ofl-1",
+        "this font software is licensed under the sil open font license version 1 1",
+        "sil open font license",
+    ),
+    Notice(
+        "postgresql",
+        "permission to use copy modify and distribute this software and its documentation for any purpose"
+        " without fee and without a written agreement is hereby granted",
+        "without fee and without a written agreement is hereby granted",
+    ),
+    Notice(
+        "bsd",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+        " promote products derived from this software",
+        "nor the names of its contributors may be used to endorse or promote products",
+    ),
+    Notice("cc0-1", "cc0 1 0 universal public domain dedication", "cc0 1 0 universal"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial 4 0 international", "creative commons attribution noncommercial"),
+    Notice("cc-by", "creative commons attribution 4 0 international"),
+    Notice("odbl-1", "made available under the open database license", "open database license"),
+    Notice("artistic-2", "under the terms of the artistic license 2 0", "artistic license 2 0"),
+)
+
+#: Identifiers of the SPDX list, which stand behind "SPDX-License-Identifier:", and the labels used here.
+IDENTIFIERS = {
+    "0BSD": "0bsd",
+    "AGPL-3.0": "agpl",
+    "Apache-2.0": "apache-2",
+    "Artistic-2.0": "artistic-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "boost-1",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-NC-4.0": "cc-by-nc",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "cc0-1",
+    "EPL-1.0": "epl",
+    "EPL-2.0": "epl",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "ODbL-1.0": "odbl-1",
+    "OFL-1.1": "ofl-1",
+    "PostgreSQL": "postgresql",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+NOTICES += tuple(
+    Notice(label, text, text)
+    for name, label in IDENTIFIERS.items()
+    for text in ["spdx license identifier " + " ".join(name.lower().replace(".", "-").split("-"))]
 )
 
 #: The share of a notice's words that must be in place if its key phrase leaves the licence open.
@@ -122,27 +208,47 @@ def words_of(text: Column) -> Column:
     return F.split(F.coalesce(lowered, F.lit("")), _BETWEEN, -1)
 
 
-def rarity(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
+def rarity(docs: DataFrame, text_col: str = "text", notices: tuple[Notice, ...] = NOTICES) -> dict[str, float]:
     """Inverse document frequency, over all texts, of every word of the notices.
 
     The driver gets one count per word of the notices, at most.
     """
-    known = F.array(*[F.lit(word) for word in sorted({word for notice in NOTICES for word in notice.words})])
-    row = docs.select(F.explode(F.concat(F.array_intersect(known, words_of(F.col(text_col))), F.array(F.lit("")))))
+    names = sorted({word for notice in notices for word in notice.words})
+    row = docs.select(F.explode(F.concat(F.array_intersect(F.lit(names), words_of(F.col(text_col))), F.array(F.lit("")))))
     counts = {word: n for word, n in row.groupBy("col").count().collect()}
     total = counts.get("", 0)
-    return {
-        word: log((total + 1) / (counts.get(word, 0) + 1)) for notice in NOTICES for word in notice.words
-    }
+    return {word: log((total + 1) / (counts.get(word, 0) + 1)) for word in names}
 
 
-def _index(notice: Notice, rare: dict[str, float]) -> tuple[int, int]:
+def _rarest(notice: Notice, rare: dict[str, float]) -> tuple[int, int]:
     """Places of the two rarest words of the key phrase, which every match has; among equals the earlier first."""
     order = sorted(notice.key_places, key=lambda i: (-rare[notice.words[i]], i))
     return order[0], next((i for i in order if notice.words[i] != notice.words[order[0]]), order[0])
 
 
-def find_licenses(docs: DataFrame, text_col: str = "text", prefix: str = "license_") -> DataFrame:
+_TEMPLATE = (
+    "struct<label:string,exact:boolean,words:array<string>,at:int,second:int,"
+    "key_at:int,key_size:int,sure_at:int,sure_size:int>"
+)
+
+
+def _index(notices: tuple[Notice, ...], rare: dict[str, float]) -> dict[str, list[dict]]:
+    """For each word by which notices are found, their templates."""
+    index: dict[str, list[dict]] = {}
+    for notice in notices:
+        at, second = _rarest(notice, rare)
+        key, sure = notice.key_places, notice.places_of(notice.sure) if notice.sure else range(0)
+        template = {
+            **{"label": notice.label, "exact": notice.exact, "words": notice.words, "at": at, "second": second},
+            **{"key_at": key.start, "key_size": len(key), "sure_at": sure.start, "sure_size": len(sure)},
+        }
+        index.setdefault(notice.words[at], []).append(template)
+    return index
+
+
+def find_licenses(
+    docs: DataFrame, text_col: str = "text", prefix: str = "license_", notices: tuple[Notice, ...] = NOTICES
+) -> DataFrame:
     """``docs`` with ``license_words`` (how many words a text has) and ``license_matches``.
 
     A match has its ``label``, the word where the notice starts (from 0; below 0
@@ -151,23 +257,23 @@ def find_licenses(docs: DataFrame, text_col: str = "text", prefix: str = "licens
     is the share of all their words in place. Only where other licences have the same key phrase
     must more of the notice be there. Null and empty texts have no words and no matches. Columns of these names are replaced.
     """
-    rare = rarity(docs, text_col)
+    index = _index(notices, rarity(docs, text_col, notices))
+    # Parsed once, when the query is planned.
+    templates = F.from_json(F.lit(json.dumps(index)), f"map<string,array<{_TEMPLATE}>>")
     words, first = F.col(f"{prefix}words"), F.when(F.col(f"{prefix}words")[0] == "", 1).otherwise(0)
-    index: dict[str, list[tuple[Notice, int, int]]] = {}
-    for notice in NOTICES:
-        at, second = _index(notice, rare)
-        index.setdefault(notice.words[at], []).append((notice, at, second))
-
     hits = F.filter(
-        F.transform(words, lambda word, i: F.when(word.isin(*index), F.struct(word.alias("word"), i.alias("at")))),
+        F.transform(words, lambda word, i: F.when(word.isin(*index), F.struct(word.alias("word"), i.alias("place")))),
         lambda hit: hit.isNotNull(),
     )
 
     def look_up(hit: Column) -> Column:
-        found = [_match(words, hit, first, *entry) for entries in index.values() for entry in entries]
-        return F.filter(F.array(*found), lambda match: match.isNotNull())
+        def there(template: Column, i: Column) -> Column:
+            return F.coalesce(F.get(words, hit["place"] - template["at"] + i) == F.get(template["words"], i), F.lit(False))
+
+        likely = F.filter(F.element_at(templates, hit["word"]), lambda template: there(template, template["second"]))
+        return F.transform(likely, lambda template: _match(hit, first, template, there))
 
-    matches = F.flatten(F.transform(hits, look_up))
+    matches = F.filter(F.flatten(F.transform(hits, look_up)), lambda match: match.isNotNull())
     blank_end = F.when((F.size(words) > 1) & (F.element_at(words, -1) == ""), 1).otherwise(0)
     return (
         docs.withColumn(f"{prefix}words", words_of(F.col(text_col)))
@@ -176,27 +282,22 @@ def find_licenses(docs: DataFrame, text_col: str = "text", prefix: str = "licens
     )
 
 
-def _match(words: Column, hit: Column, first: Column, notice: Notice, at: int, second: int) -> Column:
-    begin = hit["at"] - at
+def _match(hit: Column, first: Column, template: Column, there: Callable[[Column, Column], Column]) -> Column:
+    """The match of a template at a hit, or null."""
 
-    def there(i: int) -> Column:
-        return F.coalesce(F.get(words, begin + i) == notice.words[i], F.lit(False))
+    def whole(part: str) -> Column:
+        places = F.sequence(template[f"{part}_at"], template[f"{part}_at"] + template[f"{part}_size"] - 1)
+        return F.forall(places, lambda i: there(template, i))
 
-    in_place = there(second)
-    for i in notice.key_places:
-        in_place = in_place & there(i)
-    share = sum((there(i).cast("double") for i in range(len(notice.words))), F.lit(0.0)) / len(notice.words)
-    if notice.sure:
-        sure = F.lit(True)
-        for i in notice.places_of(notice.sure):
-            sure = sure & there(i)
-        in_place = in_place & (sure | (share >= _LEAST_SHARE))
+    places = F.sequence(F.lit(0), F.size(template["words"]) - 1)
+    share = F.size(F.filter(places, lambda i: there(template, i))) / F.size(template["words"])
+    told = (template["sure_size"] == 0) | (share >= _LEAST_SHARE) | whole("sure")
     return F.when(
-        (hit["word"] == notice.words[at]) & in_place,
+        whole("key") & told,
         F.struct(
-            F.lit(notice.label).alias("label"),
-            (begin - first).alias("start"),
-            F.lit(notice.exact).alias("exact"),
-            (F.lit(1.0) if notice.exact else share).alias("score"),
+            template["label"].alias("label"),
+            (hit["place"] - template["at"] - first).alias("start"),
+            template["exact"].alias("exact"),
+            share.alias("score"),
         ),
     )
