@@ -4,8 +4,11 @@ Documents are cut into pieces of at most one sequence, and the pieces of the who
 table are packed best-fit decreasing. Pieces of one length are interchangeable, so
 the packing is worked out from the number of pieces of each length alone, which is
 no more than one number per token of a sequence, however large the table. Each piece
-then finds its place by its rank among the pieces of its length. A lower bound from
-dual-feasible functions tells whether fewer sequences could do.
+then finds its place by its rank among the pieces of its length.
+
+A lower bound from dual-feasible functions certifies the number of sequences. While there
+is a gap, the groups of sequences with room left exchange their pieces and are packed again,
+each longest piece with those others that fill its sequence best.
 """
 
 from __future__ import annotations
@@ -137,6 +140,99 @@ def pack_counts(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple
     return np.array(sorted(runs), np.int64).reshape(-1, 5), made
 
 
+#: Sequences filled alike: how often each length is in one of them, and how many there are.
+Alike = tuple[dict[int, int], int]
+
+
+def filled_alike(runs: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> list[Alike]:
+    """The groups of bins that ``pack_counts`` filled alike."""
+    after = np.append(runs[1:, 1], 0)
+    last_of_length = np.append(runs[1:, 0] != runs[:-1, 0], True)
+    pieces = np.where(last_of_length, counts[np.searchsorted(lengths, runs[:, 0])], after) - runs[:, 1]
+    first, end = runs[:, 2], runs[:, 2] + pieces // runs[:, 3]
+    bounds = np.unique(np.concatenate([first, end]))
+    groups: list[dict[int, int]] = [{} for _ in bounds[1:]]
+    for length, each, a, b in zip(runs[:, 0], runs[:, 3], *np.searchsorted(bounds, [first, end]), strict=True):
+        for group in groups[a:b]:
+            group[int(length)] = group.get(int(length), 0) + int(each)
+    return list(zip(groups, np.diff(bounds).tolist(), strict=True))
+
+
+def best_fill(room: int, left: dict[int, int]) -> dict[int, int]:
+    """Lengths out of ``left`` (how many there are of each, longest first) that take up the most of ``room``."""
+    reached, steps, full = 1, [], 1 << room  # a bit for each sum that some lengths have
+    for length, n in left.items():
+        n, share = min(n, room // length), 1
+        while n and reached < full:
+            taken = min(share, n)
+            steps.append((reached, length, taken))
+            reached |= reached << length * taken & 2 * full - 1
+            n, share = n - taken, share * 2
+        if reached >= full:
+            break
+    total, fill = reached.bit_length() - 1, {}
+    for before, length, taken in reversed(steps):
+        if not before >> total & 1:
+            total -= length * taken
+            fill[length] = fill.get(length, 0) + taken
+    return fill
+
+
+def exchange(left: dict[int, int], capacity: int) -> list[Alike]:
+    """Pack lengths anew, the longest first, each with the others that fill its bin best."""
+    left, groups = dict(sorted(left.items(), reverse=True)), []
+    while left:
+        longest = next(iter(left))
+        left[longest] -= 1
+        fill = best_fill(capacity - longest, left)
+        left[longest] += 1
+        fill[longest] = fill.get(longest, 0) + 1
+        bins = min(left[length] // n for length, n in fill.items())
+        groups.append((fill, bins))
+        for length, n in fill.items():
+            left[length] -= n * bins
+            if not left[length]:
+                del left[length]
+    return groups
+
+
+def runs_of(groups: list[Alike]) -> np.ndarray:
+    """Groups of bins in the form of ``pack_counts``."""
+    runs, ranks, first = [], {}, 0
+    for fill, bins in groups:
+        place = 0
+        for length, each in sorted(fill.items(), reverse=True):
+            rank = ranks.get(length, 0)
+            runs.append((length, rank, first, each, place))
+            ranks[length] = rank + each * bins
+            place += length * each
+        first += bins
+    return np.array(sorted(runs), np.int64).reshape(-1, 5)
+
+
+def pack_certified(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, int, bool]:
+    """The runs and number of bins as of ``pack_counts``, and whether fewer are surely impossible.
+
+    ``lengths`` are in order. First only bins with room exchange their lengths, then all.
+    """
+    runs, made = pack_counts(lengths, counts, capacity)
+    fewest = fewest_bins(lengths, capacity, counts)
+    for exchanging in ("those with room", "all"):
+        if made == fewest:
+            break
+        kept, pool = [], {}
+        for fill, bins in filled_alike(runs, lengths, counts):
+            if exchanging != "all" and sum(length * n for length, n in fill.items()) == capacity:
+                kept.append((fill, bins))
+                continue
+            for length, n in fill.items():
+                pool[length] = pool.get(length, 0) + n * bins
+        groups = kept + exchange(pool, capacity)
+        if (bins := sum(n for _, n in groups)) < made:
+            runs, made = runs_of(groups), bins
+    return runs, made, made == fewest
+
+
 def places(runs: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the place in it of pieces given by length and rank, from the runs of ``pack_counts``."""
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
@@ -213,7 +309,7 @@ def pack_documents(
     # At most one row for each length up to the capacity.
     counted = by_part.groupBy("length").agg(F.sum("count").alias("count")).orderBy("length").collect()
     lengths, counts = np.array([(r["length"], r["count"]) for r in counted], np.int64).reshape(-1, 2).T
-    runs, made = pack_counts(lengths, counts, capacity)
+    runs, _, certified = pack_certified(lengths, counts, capacity)
     shared = docs.sparkSession.sparkContext.broadcast(runs)
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -229,6 +325,6 @@ def pack_documents(
         .select(
             F.col("doc_id").cast(docs.schema[id_col].dataType).alias("doc_id"),
             *("piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"),
-            F.lit(made == fewest_bins(lengths, capacity, counts)).alias("certified"),
+            F.lit(certified).alias("certified"),
         )
     )
