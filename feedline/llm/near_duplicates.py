@@ -315,11 +315,9 @@ def without_near_duplicates(
     documents = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"), key.alias("row_key")
     )
-    firsts = _grouped(documents, like or Likeness()).where("row_key = first_key").select("row_key").distinct()
+    # The id is compared too, so that two keys that happen to be equal lose no row.
+    firsts = _grouped(documents, like or Likeness()).where("row_key = first_key").select("row_key", "doc_id").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    return (
-        docs.select(key.alias("row_key"), row)
-        .join(firsts, "row_key", "left_semi")
-        .dropDuplicates(["row_key"])
-        .select("row.*")
-    )
+    rows = docs.select(key.alias("row_key"), F.col(id_col).alias("doc_id"), row)
+    same = (rows["row_key"] == firsts["row_key"]) & rows["doc_id"].eqNullSafe(firsts["doc_id"])
+    return rows.join(firsts, same, "left_semi").dropDuplicates(["row_key", "doc_id"]).select("row.*")

@@ -85,7 +85,7 @@ def find_secrets(
     text = F.col(text_col)
     candidates = stored(
         docs.select(
-            F.xxhash64(text).alias("text_key"),
+            F.unhex(F.md5(text)).alias("text_key"),
             F.col(owner_col).alias("owner"),
             F.col(repository_col).alias("repository"),
             F.concat(*[_spans(text, kind) for kind in KINDS]).alias("spans"),
@@ -124,7 +124,7 @@ def find_secrets(
     )
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != spans_col.lower()]).alias("row")
     return (
-        docs.select(F.xxhash64(text).alias("text_key"), row)
+        docs.select(F.unhex(F.md5(text)).alias("text_key"), row)
         .join(verdicts, "text_key", "left")
         .select("row.*", F.coalesce("found", F.array().cast(FOUND)).alias(spans_col))
     )

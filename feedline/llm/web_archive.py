@@ -85,7 +85,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def header_field(name: str) -> Column:
     """The value of a field of ``header``, null if it has none."""
-    value = F.regexp_extract("header", rf"(?m)^{name}: (.*)$", 1)
+    # Only line feeds end a line here (flag d); a URL may hold other line separators of Unicode.
+    value = F.regexp_extract("header", rf"(?md)^{name}: (.*?)\r?$", 1)
     return F.when(value != "", value)
 
 
