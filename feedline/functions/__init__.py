@@ -1,39 +1 @@
 """Column expressions shared by batch and streaming transforms."""
-
-from feedline.functions.json_codec import (
-    decode_json_string,
-    decode_status,
-    encode_json_string,
-    has_literal_escape,
-    is_json_string_literal,
-    parse_json_string,
-    repair_literal_escapes,
-    status_of,
-    text_of,
-)
-from feedline.functions.text import (
-    drop_trailing,
-    field,
-    int_or_zero,
-    int_strict,
-    split_fields,
-    strip_quotes,
-)
-
-__all__ = [
-    "decode_json_string",
-    "decode_status",
-    "drop_trailing",
-    "encode_json_string",
-    "field",
-    "has_literal_escape",
-    "int_or_zero",
-    "int_strict",
-    "is_json_string_literal",
-    "parse_json_string",
-    "repair_literal_escapes",
-    "status_of",
-    "text_of",
-    "split_fields",
-    "strip_quotes",
-]
