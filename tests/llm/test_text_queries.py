@@ -31,7 +31,12 @@ def test_license_query(spark, odd_dir):
     want = {}
     for i, text in documents(odd_dir).items():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-        at = [(k, label) for phrase, label in phrases.items() for k in range(len(words)) if words[k : k + phrase.count(" ") + 1] == phrase.split()]
+        at = [
+            (k, label)
+            for phrase, label in phrases.items()
+            for k in range(len(words))
+            if words[k : k + phrase.count(" ") + 1] == phrase.split()
+        ]
         places = [k for k, _ in at]
         labels = ",".join(sorted({label for _, label in at}))
         want[i] = (len(words), len(at), min(places, default=None), max(places, default=None), labels)
@@ -50,7 +55,10 @@ def test_every_notice_is_found_in_its_own_text(spark):
 
 
 def test_hundreds_of_templates_plan_quickly(spark):
-    many = tuple(license_scan.Notice(f"made-up-{i}", f"this work is under terms number {i} of a made up licence", f"terms number {i} of") for i in range(600))
+    many = tuple(
+        license_scan.Notice(f"made-up-{i}", f"this work is under terms number {i} of a made up licence", f"terms number {i} of")
+        for i in range(600)
+    )
     docs = spark.createDataFrame([("This work is under terms number 599 of a made up licence",), ("terms number 7 and",)], "text string")
     started = time.monotonic()
     found = license_scan.find_licenses(docs, notices=many).collect()
@@ -117,7 +125,7 @@ def test_groups_with_room_exchange_pieces():
 
 def test_secret_query(spark, odd_dir):
     kinds = {
-        "assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
         "access": (r"AKIA[A-Z0-9]+", 0, 16),
         "hex": (r"[0-9a-f]+", 0, 32),
     }
