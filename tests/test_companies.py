@@ -25,7 +25,7 @@ def test_periods_join_through_other_rows(spark):
     rows = [
         (1, "CIR", 2010, 2012), (1, " cir", 2013, 2014), (1, "CIR ", 2011, 2020), (1, "CIR", 2022, 0), (1, "CIR", 2050, 2051),
         (1, None, 2010, 2010), (1, "CII", 2015, 2014), (0, "CIR", 2010, 2011), (2, "CIR", 0, 2011), (2, "CIR", 2001, 2001),
-    ]
+    ]
     table = spark.createDataFrame(rows * 3, "numero_siren int, dispositif string, debut_agrement int, fin_agrement int")
     got = {tuple(row) for row in C.approval_periods(table).collect()}
     assert got == {(1, "CIR", 2010, 2020, 9), (1, "CIR", 2022, None, 6), (1, None, 2010, 2010, 3), (2, "CIR", 2001, 2001, 3)}

@@ -35,7 +35,7 @@ def _sent(spark, rows):
 MESSAGES = [
     (0, 0, 0, b"a"), (0, 1, 1, b"b"), (0, 2, 7, b"a"), (0, 4, 2, b"a"), (0, 5, 15, b"b"), (0, 6, 8, b"a"), (0, 7, 16, None),
     (0, 8, 16, None), (0, 9, 22, b"b"), (1, 0, -365, b"a"), (1, 1, -360, b"a"), (1, 2, -300, b"a"), (1, 3, -365, b"a"),
-]
+]
 REPEATED = {(0, 2, 0), (0, 4, 2), (0, 9, 5), (1, 1, 0), (1, 3, 2)}
 
 

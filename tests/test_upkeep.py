@@ -33,7 +33,7 @@ def test_swapped_inputs_swap_new_and_gone(spark):
     assert there == {
         (1, "CIR", 2010, 0, 2, 1, "kept"), (2, None, 0, 0, 1, 0, "gone"),
         (3, "CII", 2011, 2012, 1, 0, "gone"), (3, "CII", 2011, 0, 0, 2, "new"),
-    }
+    }
     swapped = {"new": "gone", "gone": "new", "kept": "kept"}
     assert back == {(*row[:4], row[5], row[4], swapped[row[6]]) for row in there}
 
