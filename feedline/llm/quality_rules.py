@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.staging import stored
+
 _WHITE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -142,14 +144,21 @@ def judge(
     """``docs`` with the measures of each text and its probability of being good.
 
     Columns of these names are replaced. Null and empty texts have measures of 0,
-    on which no rule votes, so they get the share of good texts in the corpus. The driver
-    receives the count of each vote pattern: 729 rows at most.
+    on which no rule votes, so they get the share of good texts in the corpus.
+    """
+    return weigh(docs.withColumn(measures_col, measures_of(text_col)), measures_col, chance_col)
+
+
+def weigh(measured: DataFrame, measures_col: str = "measures", chance_col: str = "good_chance") -> DataFrame:
+    """``measured``, a table with the measures of texts, with each one's probability of being good.
+
+    The table is stored first, so that every text is measured once although its votes
+    are read twice. The driver receives the count of each vote pattern: 729 rows at most.
     """
-    measured = docs.withColumn(measures_col, measures_of(text_col))
+    measured = stored(measured, "measures")
     names = [rule[0] for rule in RULES]
     seen = (
-        docs.select(measures_of(text_col).alias("m"))
-        .select(*[vote.alias(name) for vote, name in zip(votes(F.col("m")), names, strict=True)])
+        measured.select(*[vote.alias(name) for vote, name in zip(votes(F.col(measures_col)), names, strict=True)])
         .groupBy(*names)
         .count()
         .collect()

@@ -17,7 +17,7 @@ from feedline.llm.license_scan import find_licenses
 from feedline.llm.near_duplicates import Likeness, near_duplicate_groups
 from feedline.llm.piece_codec import round_trip
 from feedline.llm.quality_network import learn_quality, score_quality
-from feedline.llm.quality_rules import fails, judge
+from feedline.llm.quality_rules import fails, measures_of, weigh
 from feedline.llm.secret_scan import ALWAYS, find_secrets
 from feedline.llm.target_resampling import draw_like_target
 from feedline.llm.text_fingerprints import fingerprint_edits
@@ -60,7 +60,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether weighed rules keep it."""
-    judged = judge(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = weigh(_table(spark, data_dir, "documents").select("doc_id", measures_of("text").alias("measures")))
     measures = F.col("measures")
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(
