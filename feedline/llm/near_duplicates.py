@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.components import connected_components
-from feedline.llm.staging import stored
+from feedline.llm.staging import look_up, stored
 
 #: Registers of a sketch, the base and the rate of their scale.
 REGISTERS, BASE, RATE = 128, 1.001, 20.0
@@ -38,8 +38,8 @@ REGISTERS, BASE, RATE = 128, 1.001, 20.0
 BANDS, BAND_ROWS = 24, 4
 #: Pairs are dropped if the threshold is this much less likely (in log) than the best estimate.
 UNLIKELY = 14.0
-#: Documents around a hub that a task compares at most with as many others.
-SLICE = 2048
+#: Documents around a hub that a task compares at most with as many others, and the shingles that these have on average.
+SLICE, SLICE_SHINGLES = 2048, 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(20_260_101).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -188,23 +188,25 @@ def _links_within(tried: DataFrame, groups: DataFrame, sets: DataFrame, document
     """Links between components of documents that met the same hub.
 
     Documents outside the largest component around a hub are compared with all others
-    there, ``SLICE`` of these at a time. A task returns one link per document that reaches another one.
+    there, about ``SLICE`` of these at a time, fewer if they are long. A task returns one link
+    per document that reaches another one.
     """
     around = tried.select(F.col("b").alias("hub"), F.explode(F.array("a", "b")).alias("node")).distinct()
     around = around.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    around = around.join(sets.select("node", "n_shingles"), "node")
     mixed = (
         around.groupBy("hub", "component")
-        .count()
+        .agg(F.count(F.lit(1)).alias("count"), F.sum("n_shingles").alias("shingles"))
         .groupBy("hub")
         .agg(
             F.max(F.struct("count", "component")).alias("largest"),
             F.count("*").alias("components"),
-            F.ceil(F.sum("count") / SLICE).alias("parts"),
+            F.ceil(F.greatest(F.sum("count") / SLICE, F.sum("shingles") / SLICE_SHINGLES)).alias("parts"),
         )
         .where("components > 1")
         .select("hub", "parts", F.col("largest.component").alias("largest"))
     )
-    around = stored(around.join(mixed, "hub"), "mixed-groups")
+    around = stored(around.drop("n_shingles").join(mixed, "hub"), "mixed-groups")
     part, other = F.pmod("node", "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return (
         around.join(_texts(around.select("node"), sets, documents), "node")
@@ -253,7 +255,9 @@ def _grouped(documents: DataFrame, like: Likeness) -> DataFrame:
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     sets = stored(
-        sketched.where("node is not null").groupBy("node", "n_shingles", "registers").agg(first),
+        sketched.where("node is not null")
+        .groupBy("node", "n_shingles", "registers")
+        .agg(first, F.count(F.lit(1)).alias("copies")),
         "shingle-sets",
     )
 
@@ -269,10 +273,11 @@ def _grouped(documents: DataFrame, like: Likeness) -> DataFrame:
     linked = groups.join(sets.select("node", "first"), "node")
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     placed = groups.join(firsts, "component").select("node", F.col("first").alias("group_first"))
-    placed = sets.join(placed, "node", "left").select(
-        "node", F.coalesce("group_first", "first").alias("first")
+    placed = stored(
+        sets.join(placed, "node", "left").select("node", "copies", F.coalesce("group_first", "first").alias("first")),
+        "placed-sets",
     )
-    return sketched.select("doc_id", "row_key", "node", "n_shingles").join(placed, "node", "left").select(
+    return look_up(sketched.select("doc_id", "row_key", "node", "n_shingles"), placed, "node").select(
         "doc_id",
         "row_key",
         "n_shingles",

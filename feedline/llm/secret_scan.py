@@ -81,17 +81,22 @@ def find_secrets(
     is ``copied`` (more than ``MOST_OWNERS`` have it). Copied spans are left out,
     but for the kinds in ``ALWAYS``. A column of the name ``spans_col`` is
     replaced; texts without secrets, empty and null ones have an empty list. A null owner counts as none.
+
+    The scanned rows are stored, and only those with a candidate are shuffled.
     """
     text = F.col(text_col)
-    candidates = stored(
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != spans_col.lower()]).alias("row")
+    scanned = stored(
         docs.select(
+            row,
             F.unhex(F.md5(text)).alias("text_key"),
             F.col(owner_col).alias("owner"),
             F.col(repository_col).alias("repository"),
             F.concat(*[_spans(text, kind) for kind in KINDS]).alias("spans"),
-        ).where(F.size("spans") > 0),
-        "secret-candidates",
+        ),
+        "scanned-texts",
     )
+    candidates = scanned.where(F.size("spans") > 0)
     spread = (
         candidates.select("owner", "repository", F.explode("spans.hash").alias("hash"))
         .groupBy("hash")
@@ -122,11 +127,11 @@ def find_secrets(
             ).alias("found")
         )
     )
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != spans_col.lower()]).alias("row")
-    return (
-        docs.select(F.unhex(F.md5(text)).alias("text_key"), row)
-        .join(verdicts, "text_key", "left")
-        .select("row.*", F.coalesce("found", F.array().cast(FOUND)).alias(spans_col))
+    none = F.array().cast(FOUND)
+    judged = candidates.select("text_key", "row").join(verdicts, "text_key", "left")
+    clean = scanned.where(F.size("spans") == 0)
+    return judged.select("row.*", F.coalesce("found", none).alias(spans_col)).union(
+        clean.select("row.*", none.alias(spans_col))
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.components import connected_components, local_components
-from feedline.llm.staging import stored
+from feedline.llm.staging import look_up, stored
 
 #: Dimensions of a block, and vectors of one label that a cell's task compares at most with as many others.
 BLOCK, SLICE = 8, 8192
@@ -176,15 +176,15 @@ def vector_groups(
         .groupBy("component")
         .agg(F.min("least_id").alias("group_id"))
     )
-    placed = (
+    placed = stored(
         distinct.select("node", "least_id", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(groups.join(named, "component").select("node", "group_id"), "node", "left")
+        .join(groups.join(named, "component").select("node", "group_id"), "node", "left"),
+        "placed-vectors",
     )
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.coalesce("group_id", "least_id"))
     return (
-        rows.select("vec_id", "node")
-        .join(placed, "node", "left")
+        look_up(stored(rows.select("vec_id", "node"), "vector-nodes"), placed, "node")
         .select(
             "vec_id",
             (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedline.llm import components, vector_duplicates, web_archive
+from feedline.llm.staging import look_up
 
 
 def test_archive_returns_every_payload(spark, scratch_dir):
@@ -60,6 +61,17 @@ def test_vectors_match_all_pairs(spark):
     assert vector_duplicates.vector_groups(table.limit(0)).count() == 0
 
 
+def test_frequent_keys_are_looked_up_like_others(spark):
+    keys = [1] * 60 + [2] * 30 + [None] * 20 + list(range(3, 13))
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, k long")
+    known = spark.createDataFrame([(k, keys.count(k), f"name {k}") for k in range(1, 12)], "k long, copies long, name string")
+    for frequent_keys in (1, 3, 1000):
+        got = {r.id: r.name for r in look_up(rows, known, "k", frequent_keys=frequent_keys).collect()}
+        assert got == {i: None if k in (None, 12) else f"name {k}" for i, k in enumerate(keys)}
+        assert look_up(rows, known, "k", frequent_keys=frequent_keys).count() == len(keys)
+    assert look_up(rows, known.limit(0), "k").where("name is null").count() == len(keys)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(50)] + [(5000, 5000), (None, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
