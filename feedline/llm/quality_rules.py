@@ -17,8 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.staging import stored
-
 _WHITE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -152,10 +150,10 @@ def judge(
 def weigh(measured: DataFrame, measures_col: str = "measures", chance_col: str = "good_chance") -> DataFrame:
     """``measured``, a table with the measures of texts, with each one's probability of being good.
 
-    The table is stored first, so that every text is measured once although its votes
-    are read twice. The driver receives the count of each vote pattern: 729 rows at most.
+    The measures are read twice. Store them first where that takes little room; with whole texts beside
+    them, measuring again is cheaper than a copy of the corpus. The driver receives the count of
+    each vote pattern: 729 rows at most.
     """
-    measured = stored(measured, "measures")
     names = [rule[0] for rule in RULES]
     seen = (
         measured.select(*[vote.alias(name) for vote, name in zip(votes(F.col(measures_col)), names, strict=True)])

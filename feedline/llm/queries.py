@@ -19,6 +19,7 @@ from feedline.llm.piece_codec import round_trip
 from feedline.llm.quality_network import learn_quality, score_quality
 from feedline.llm.quality_rules import fails, measures_of, weigh
 from feedline.llm.secret_scan import ALWAYS, find_secrets
+from feedline.llm.staging import stored
 from feedline.llm.target_resampling import draw_like_target
 from feedline.llm.text_fingerprints import fingerprint_edits
 from feedline.llm.token_counts import Edit, count_edited_tokens
@@ -60,7 +61,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether weighed rules keep it."""
-    judged = weigh(_table(spark, data_dir, "documents").select("doc_id", measures_of("text").alias("measures")))
+    documents = _table(spark, data_dir, "documents")
+    judged = weigh(stored(documents.select("doc_id", measures_of("text").alias("measures")), "measures"))
     measures = F.col("measures")
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(
