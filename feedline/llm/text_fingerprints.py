@@ -25,6 +25,8 @@ from feedline.llm.staging import stored
 CHUNKS = 128
 #: A text whose repeated lines cut more often than this has a larger block size.
 MOST_CUTS = 4 * CHUNKS
+#: One of few different words, which cut less often than this, has a smaller block size.
+LEAST_CUTS = CHUNKS // 8
 _WINDOW = 8
 #: Bytes hashed at a time, so that very long texts need little memory.
 _BLOCK = 1 << 20
@@ -42,16 +44,38 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return (found ^ found >> np.uint32(15)) * np.uint32(_FACTOR)
 
 
-def _cuts(raw: bytes) -> tuple[int, np.ndarray, np.ndarray]:
-    """The exponent of the block size, the places of the cuts there, and which of them stay at double the size."""
-    size = (len(raw) // CHUNKS).bit_length()
-    places, hashes = [], []
+def _blocks(raw: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each block of a text starts, and its rolling hashes."""
     for start in range(0, max(len(raw) - _WINDOW + 1, 0), _BLOCK):
-        block = _rolling(np.frombuffer(raw, np.uint8, min(_BLOCK + _WINDOW - 1, len(raw) - start), start))
+        yield start, _rolling(np.frombuffer(raw, np.uint8, min(_BLOCK + _WINDOW - 1, len(raw) - start), start))
+
+
+def _places(raw: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cuts at a block size, and their hashes."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for start, block in _blocks(raw):
         at = np.flatnonzero(block < 1 << 32 - size) if size else np.arange(len(block))
         places.append(at + start + _WINDOW)
         hashes.append(block[at])
-    places, hashes = (np.concatenate(found) if found else np.zeros(0, np.int64) for found in (places, hashes))
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _smaller_size(raw: bytes, size: int) -> int:
+    """The next smaller block size with enough cuts, or ``size`` if that has too many or there is none."""
+    counts = np.zeros(size, np.int64)
+    for _, block in _blocks(raw):
+        counts[1:] += [np.count_nonzero(block < 1 << 32 - smaller) for smaller in range(1, size)]
+    enough = np.flatnonzero(counts >= LEAST_CUTS)
+    return int(enough[-1]) if len(enough) and counts[enough[-1]] <= MOST_CUTS else size
+
+
+def _cuts(raw: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+    """The exponent of the block size, the places of the cuts there, and which of them stay at double the size."""
+    size = (len(raw) // CHUNKS).bit_length()
+    places, hashes = _places(raw, size)
+    if size and len(places) < LEAST_CUTS:
+        size = _smaller_size(raw, size)
+        places, hashes = _places(raw, size)
     while len(places) > MOST_CUTS:
         size += 1
         stay = hashes < 1 << 32 - size if size <= 32 else np.zeros(len(places), bool)
