@@ -17,6 +17,7 @@ from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.functions.text import ascii_upper, scheme
 from feedline.operators import records as P
+from feedline.operators.copies import merge_copies
 from feedline.plans import sql_rules as Q
 from feedline.plans.files import _data_lines, load_lines
 from feedline.plans.ingest import approval_ingest, approval_topic
@@ -160,10 +161,12 @@ def clean_approvals(approvals: DataFrame) -> DataFrame:
     named = cleaned.where("departement <> '' and code_departement_fr <> ''")
     counts = named.groupBy("code_departement_fr", "departement").agg(F.count(F.lit(1)).alias("n"))
     most = F.min(F.struct(-F.col("n"), "departement"))["departement"].alias("_usual")
-    usual = counts.groupBy("code_departement_fr").agg(most)  # one row for each department code
+    # One row for each department code goes to every task. The codes are few, but a single one can hold
+    # a tenth of the approvals, too many to meet in one task.
+    usual = F.broadcast(counts.groupBy("code_departement_fr").agg(most))
     department = F.when(F.col("departement") == "", F.coalesce("_usual", F.lit(""))).otherwise(F.col("departement"))
     filled = cleaned.join(usual, "code_departement_fr", "left").withColumn("departement", department)
-    return filled.groupBy(*L.APPROVAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return merge_copies(filled.select(*L.APPROVAL_COLUMNS))
 
 
 def clean_approval_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,18 @@ def test_clean_table_matches_plain_version(spark, odd_dir):
     assert sum(got.values()) == before == spark.read.parquet(f"{odd_dir}/approvals.parquet").count()
 
 
+def test_rows_of_one_department_code_do_not_meet_in_one_task(spark):
+    table = spark.createDataFrame([], L.APPROVAL_SCHEMA)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = U.clean_approvals(table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin [code_departement_fr" in plan and "SortMergeJoin [code_departement_fr" not in plan
+
+
 def test_store_is_the_same_wherever_runs_are_cut(spark, scratch_dir):
     messages = _messages(spark, 40).persist()
     tables = []
