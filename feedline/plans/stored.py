@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from feedline import layouts as L
 from feedline.functions import json_codec as J
 from feedline.operators import reports as R
+from feedline.operators.copies import repeated_rows
 from feedline.sources.tables import read_table
 
 # The jobs this module offers, each a function of (spark, data_dir).
@@ -224,9 +225,7 @@ def activity_report_after_repair(spark: SparkSession, data_dir: str) -> DataFram
 
 def stored_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored rows occurring more than once, with their number of copies."""
-    df = _approvals(spark, data_dir)
-    counts = df.groupBy(*L.APPROVAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.filter(F.col("copies") > 1)
+    return repeated_rows(_approvals(spark, data_dir))
 
 
 STORED_DUPLICATE_ROWS_SQL = (
