@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,22 @@ def publish_approval_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read_batch(spark).select("key", "value")
 
 
+#: Lines that a task of a load parses and keeps, about.
+LINES_PER_TASK = 50_000
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines dealt over enough tasks; few lines stay as they are.
+
+    Lines are stored in a small part of the space that their parsed records take, so
+    a split of a large table would become more than a task should keep.
+    """
+    tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    if tasks <= 1:
+        return lines
+    return lines.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *LINE_POSITION)
+
+
 def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str | None = None) -> None:
     """Batch load: parse data lines, append accepted records, keep rejected lines with a reason.
 
@@ -78,7 +96,8 @@ def load_lines(lines: DataFrame, table, rejects: ParquetTable, batch_key: str |
     ``batch_key``, a load that is complete is not repeated; without one, each
     load adds its rows.
     """
-    parsed = P.parse_lines(lines, L.APPROVALS, [*LINE_POSITION, "line"]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    parsed = P.parse_lines(spread_lines(lines), L.APPROVALS, [*LINE_POSITION, "line"])
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         table.append(P.accepted(parsed, L.APPROVALS), batch_key)
         rejects.append(P.rejected(parsed, [*LINE_POSITION, "line"]), batch_key)

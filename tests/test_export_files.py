@@ -6,7 +6,9 @@ import os
 
 import pandas as pd
 from oracle import as_multiset
+from pyspark.sql import functions as F
 
+from feedline.plans.files import spread_lines
 from feedline.sources import files as FS
 
 
@@ -45,3 +47,11 @@ def test_numbering_across_many_splits(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_many_lines_are_dealt_over_tasks(spark):
+    lines = spark.range(120_000).coalesce(1).selectExpr("'a.csv' as file_name", "id as line_no", "'too;short' as line")
+    sizes = spread_lines(lines).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 120_000 and sizes[1] < 50_000
+    few = lines.limit(10)
+    assert spread_lines(few) is few
