@@ -24,6 +24,9 @@ PAYLOADS = [
     (b'"a" "b"', "bad_json", None),
     (b'"a""b"', "bad_json", None),
     (b'"a"]["b"', "bad_json", None),
+    (b'"a" ] "b"', "bad_json", None),
+    (b'"a\\"]b"', "ok", 'a"]b'),
+    (b'"a\\\\"]"b"', "bad_json", None),
     (b'"bad\\x"', "bad_json", None),
     (b'"tab\there"', "bad_json", None),
     (b"raw;text", "bad_json", None),
